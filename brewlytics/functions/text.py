@@ -39,7 +39,7 @@ def raw_tokens(col: Column) -> Column:
 def clean_stop_words(stop_words: DataFrame, word_col: str = "word") -> DataFrame:
     """One row per stop word: leading byte-order mark removed, blanks trimmed,
     lower-cased, empty lines dropped, all lists together."""
-    word = F.lower(F.trim(F.regexp_replace(F.col(word_col), "^﻿", "")))
+    word = F.lower(F.trim(F.regexp_replace(F.col(word_col), "^\ufeff", "")))
     return (stop_words.select(word.alias("word"))
             .filter(F.col("word") != "")
             .distinct())
