@@ -76,6 +76,16 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Cuts the lineage (a lost executor recomputes from the copy, not from the
+    sources) and keeps later plans small when one input feeds several
+    branches."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_run_id() -> str:
     """A sortable id for one load or publication."""
     import time
