@@ -220,7 +220,10 @@ SELECT review_id, term, CAST(count(*) AS INTEGER) AS n, count(*) / any_value(l)
 FROM occ GROUP BY review_id, term
 """
 
-_TRAIN_DOCS_SQL = "WITH " + SPLIT_SQL + "," + _STOP_SQL + f""",
+def train_docs_sql(split_sql: str) -> str:
+    """Training documents, z-weights, IDFs, profiles and polarity over the rows of
+    the ``split`` CTE defined by ``split_sql``."""
+    return "WITH " + split_sql + "," + _STOP_SQL + f""",
 tr AS (SELECT review_id, user_id, beer_id, score, {_tokens_sql('review_content')} AS tokens
        FROM split, stop WHERE is_train),
 st AS (SELECT user_id, avg(score) AS m, stddev_pop(score) AS sd, min(score) AS lo,
@@ -241,6 +244,9 @@ wbk AS (SELECT user_id, term, weight * idf AS weight FROM utp JOIN idfu USING (u
 pol AS (SELECT term, sum(weight) AS weight FROM wbk GROUP BY term)
 """
 
+
+_TRAIN_DOCS_SQL = train_docs_sql(SPLIT_SQL)
+
 IDF_GLOBAL_SQL = _TRAIN_DOCS_SQL + "SELECT term, df, idf FROM idfg"
 IDF_BY_KEY_SQL = _TRAIN_DOCS_SQL + "SELECT user_id, term, df, idf FROM idfu"
 USER_TERM_PROFILE_SQL = _TRAIN_DOCS_SQL + "SELECT user_id, term, weight FROM utp"
