@@ -49,7 +49,7 @@ def parse_month_day_year(col: Column) -> Column:
     y = F.regexp_extract(text, r"^([A-Z]{3}) (\d{1,2}), (\d{4})$", 3)
     month_no = F.array_position(F.array(*[F.lit(x) for x in MONTHS]), m)
     iso = F.concat_ws("-", y, F.lpad(month_no.cast("string"), 2, "0"), F.lpad(d, 2, "0"))
-    return F.when(month_no > 0, F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(month_no > 0, F.try_to_date(iso, "yyyy-MM-dd"))
 
 
 def format_month_day_year(col: Column) -> Column:
