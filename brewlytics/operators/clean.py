@@ -28,8 +28,12 @@ def drop_blank_reviews(reviews: DataFrame, text_col: str = "review_content") ->
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:
-    """Unique reviews with a score and a non-empty body."""
-    return drop_blank_reviews(unique_reviews(reviews).filter(F.col("score").isNotNull()))
+    """Unique reviews with a score and a non-empty body.
+
+    Rows equal in review_id are copies, so filtering before de-duplication
+    gives the same rows; it also means the body need not travel through the
+    de-duplicating shuffle unless a later step uses it."""
+    return unique_reviews(drop_blank_reviews(reviews.filter(F.col("score").isNotNull())))
 
 
 def with_known_beers(reviews: DataFrame, beers: DataFrame,

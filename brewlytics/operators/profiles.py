@@ -20,15 +20,19 @@ def exact_mean(score_col: str = "score"):
 
 
 def category_profile(reviews: DataFrame, category_col: str, user_col: str = "user_id",
-                     score_col: str = "score") -> DataFrame:
+                     score_col: str = "score", min_user_rows: int | None = None) -> DataFrame:
     """Per (user, category): ``n_reviews``, ``avg_score`` and ``share`` of the
-    user's rows.  The user totals are a second aggregate of the first one, so
-    the fact table is read once and shuffled once."""
+    user's rows, optionally only for users with at least ``min_user_rows`` rows.
+
+    The fact table is aggregated once per (user, category); the user totals
+    are a window over that aggregate (one row per category of the user, so a
+    very active user costs no more than the number of categories)."""
     per_cat = (reviews.groupBy(user_col, category_col)
                .agg(F.count(F.lit(1)).alias("n_reviews"), exact_mean(score_col).alias("avg_score")))
-    totals = per_cat.groupBy(user_col).agg(F.sum("n_reviews").alias("_user_n"))
-    return (per_cat.join(totals, user_col, "inner")
-            .withColumn("share", F.col("n_reviews") / F.col("_user_n")).drop("_user_n"))
+    out = per_cat.withColumn("_user_n", F.sum("n_reviews").over(Window.partitionBy(user_col)))
+    if min_user_rows:
+        out = out.filter(F.col("_user_n") >= min_user_rows)
+    return out.withColumn("share", F.col("n_reviews") / F.col("_user_n")).drop("_user_n")
 
 
 def user_category_profile(reviews_with_beers: DataFrame) -> DataFrame:

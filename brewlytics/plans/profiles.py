@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brewlytics.operators.clean import ALS_MIN_REVIEWS, clean_reviews, min_activity, with_known_beers
+from brewlytics.operators.clean import ALS_MIN_REVIEWS, clean_reviews, with_known_beers
 from brewlytics.operators.profiles import (category_profile, profile_with_fallback as fallback_profile,
                                            top_categories, user_category_profile as cat_profile)
 from brewlytics.plans.common import CLEAN_SQL, SPLIT_SQL, active_split
@@ -25,15 +25,15 @@ def clean_with_beers(w: Warehouse) -> DataFrame:
 
 
 def top_styles(w: Warehouse, n: int = 5, min_reviews: int = ALS_MIN_REVIEWS) -> DataFrame:
-    active = min_activity(clean_with_beers(w), min_reviews)
-    return top_categories(category_profile(active, "style_id"), F.broadcast(w.styles),
-                          "style_id", "style_name", n)
+    """Top styles of active users: the activity filter is applied to the
+    per-(user, style) aggregate, so the reviews are shuffled once."""
+    prof = category_profile(clean_with_beers(w), "style_id", min_user_rows=min_reviews)
+    return top_categories(prof, F.broadcast(w.styles), "style_id", "style_name", n)
 
 
 def top_producers(w: Warehouse, n: int = 5, min_reviews: int = ALS_MIN_REVIEWS) -> DataFrame:
-    active = min_activity(clean_with_beers(w), min_reviews)
-    return top_categories(category_profile(active, "brewery_id"), w.breweries,
-                          "brewery_id", "brewery_name", n)
+    prof = category_profile(clean_with_beers(w), "brewery_id", min_user_rows=min_reviews)
+    return top_categories(prof, w.breweries, "brewery_id", "brewery_name", n)
 
 
 def publish_top_styles(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from brewlytics.operators import normalize
 from brewlytics.operators import text_features as T
 from brewlytics.operators.clean import clean_reviews
 from brewlytics.plans.common import CLEAN_SQL, SPLIT_SQL, active_split, clean
-from brewlytics.session import run_folder
+from brewlytics.session import materialize, run_folder
 from brewlytics.sources.tables import Warehouse
 
 VOCABULARY_K = 500
@@ -41,7 +41,9 @@ def polarity_of(docs: DataFrame) -> DataFrame:
 
 
 def vocabulary_of(docs: DataFrame, k: int) -> DataFrame:
-    return T.select_vocabulary(polarity_of(docs), k)
+    """Both tails of the polarity table; the table is materialised once since
+    each tail is a separate top-k over it."""
+    return T.select_vocabulary(materialize(polarity_of(docs)), k)
 
 
 class TextInputs:
@@ -50,7 +52,7 @@ class TextInputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark, self.data_dir = spark, data_dir
         self.stop = stop_words(spark, data_dir)
-        self.docs = weighted_docs(active_split(spark, data_dir), self.stop)
+        self.docs = materialize(weighted_docs(active_split(spark, data_dir), self.stop))
 
 
 def tokenize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +128,7 @@ def select_vocabulary(spark: SparkSession, data_dir: str, k: int = VOCABULARY_K)
 
 def loved_hated_terms(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The twenty most disliked and most liked terms with the vocabulary size."""
-    pol = polarity_of(TextInputs(spark, data_dir).docs)
+    pol = materialize(polarity_of(TextInputs(spark, data_dir).docs))
     n_terms = pol.count()
     return T.extremes(pol, k).select("side", "rank", "term", "weight",
                                      F.lit(n_terms).cast("bigint").alias("n_terms"))
