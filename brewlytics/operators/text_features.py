@@ -149,3 +149,9 @@ def vocabulary_counts(docs: DataFrame, vocabulary: DataFrame, key: str = "beer_i
     return (docs.select(key, F.explode("tokens").alias("term"))
             .join(F.broadcast(vocabulary.select("term")), "term", "left_semi")
             .groupBy(key, "term").agg(F.count(F.lit(1)).alias("n")))
+
+
+def drop_empty_tokens(docs: DataFrame, tokens_col: str = "tokens") -> DataFrame:
+    """Keep only documents with at least one token (an opt-in filter: the text
+    models keep token-less documents, which count in document totals)."""
+    return docs.filter(F.size(tokens_col) > 0)

@@ -321,3 +321,28 @@ SELECT CAST(x AS DOUBLE) AS abv, intercept + slope * x AS fitted, slope, interce
 FROM fit, range(2, 15) t(x)
 """
 
+
+
+def brewery_summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per brewery: beers reviewed, clean reviews, reviewers, mean score and mean strength.
+
+    The producer-level companion of the style summary: one grouped aggregate of
+    the clean reviews joined to their beers, with the brewery name attached."""
+    w = Warehouse(spark, data_dir)
+    rows = (clean_reviews(w.reviews).select("beer_id", "user_id", "score")
+            .join(w.beers.select("beer_id", "brewery_id", "abv"), "beer_id"))
+    agg = rows.groupBy("brewery_id").agg(
+        F.count_distinct("beer_id").alias("n_beers"), F.count(F.lit(1)).alias("n_reviews"),
+        F.count_distinct("user_id").alias("n_users"), F.avg("score").alias("mean_score"),
+        F.avg("abv").alias("mean_abv"))
+    return (agg.join(w.breweries.select("brewery_id", "brewery_name"), "brewery_id", "left")
+            .select("brewery_id", "brewery_name", "n_beers", "n_reviews", "n_users", "mean_score",
+                    "mean_abv"))
+
+
+BREWERY_SUMMARY_REPORT_SQL = "WITH " + CLEAN_SQL + """
+SELECT b.brewery_id, br.brewery_name, count(DISTINCT c.beer_id) AS n_beers, count(*) AS n_reviews,
+       count(DISTINCT c.user_id) AS n_users, avg(c.score) AS mean_score, avg(b.abv) AS mean_abv
+FROM clean c JOIN beers b USING (beer_id) LEFT JOIN breweries br ON br.brewery_id = b.brewery_id
+GROUP BY b.brewery_id, br.brewery_name
+"""

@@ -120,3 +120,14 @@ SELECT review_id, user_id, score,
 FROM split WHERE NOT is_train
 WINDOW w AS (PARTITION BY user_id ORDER BY score)
 """
+
+HISTOGRAM_AUTO_SQL = _Z_SQL + """,
+zz AS (SELECT z AS v FROM z WHERE z IS NOT NULL),
+mm AS (SELECT coalesce(min(v), 0.0) AS lo, coalesce(max(v), 0.0) AS hi FROM zz),
+b AS (SELECT CASE WHEN hi = lo THEN 1 WHEN v = hi THEN 50
+                  ELSE CAST(floor((v - lo) / ((hi - lo) / 50)) + 1 AS INTEGER) END AS bin FROM zz, mm),
+g AS (SELECT CAST(i AS INTEGER) AS bin FROM range(1, 51) t(i))
+SELECT g.bin, lo + (g.bin - 1) * ((hi - lo) / 50) AS bin_lo, lo + g.bin * ((hi - lo) / 50) AS bin_hi,
+       count(b.bin) AS n
+FROM g CROSS JOIN mm LEFT JOIN b ON b.bin = g.bin GROUP BY g.bin, lo, hi
+"""
