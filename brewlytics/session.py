@@ -77,13 +77,17 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+    """Write ``df`` as Parquet to a new folder under the shared root and
+    continue from the copy.
 
     Cuts the lineage (a lost executor recomputes from the copy, not from the
     sources) and keeps later plans small when one input feeds several
-    branches."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    branches.  Unlike an RDD checkpoint of an unpersisted input, the input is
+    computed once."""
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_id() -> str:

@@ -14,7 +14,7 @@ TABLES = (
     "stop_words", "lemma_map", "crawl_pages", "review_lines", "score_requests",
 )
 
-# Reference tables of a fixed size whatever the size of the data set: they may
+# Lookup tables of a fixed size whatever the size of the data set: they may
 # be broadcast without a size check.
 FIXED_SIZE_TABLES = ("styles", "distributions", "stop_words", "lemma_map")
 
