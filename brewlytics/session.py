@@ -77,17 +77,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df):
-    """Write ``df`` as Parquet to a new folder under the shared root and
-    continue from the copy.
+    """Checkpoint ``df`` to the shared checkpoint folder and continue from the copy.
 
     Cuts the lineage (a lost executor recomputes from the copy, not from the
     sources) and keeps later plans small when one input feeds several
-    branches.  Unlike an RDD checkpoint of an unpersisted input, the input is
-    computed once."""
-    spark = df.sparkSession
-    path = run_folder(spark, "stage")
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    branches.  The input is persisted while the checkpoint is written, so it
+    is computed once, and released afterwards."""
+    from pyspark import StorageLevel
+    checkpoint_root(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = held.checkpoint(eager=True)
+    held.unpersist(blocking=False)
+    return out
 
 
 def new_run_id() -> str:
