@@ -81,14 +81,11 @@ def materialize(df):
 
     Cuts the lineage (a lost executor recomputes from the copy, not from the
     sources) and keeps later plans small when one input feeds several
-    branches.  The input is persisted while the checkpoint is written, so it
-    is computed once, and released afterwards."""
-    from pyspark import StorageLevel
+    branches.  The eager checkpoint computes the input once, in the job that
+    writes it.  Steps that number rows by partition (dense ids) rely on this:
+    the numbering is read back from the copy, never recomputed."""
     checkpoint_root(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = held.checkpoint(eager=True)
-    held.unpersist(blocking=False)
-    return out
+    return df.checkpoint(eager=True)
 
 
 def new_run_id() -> str:

@@ -178,3 +178,16 @@ def test_naive_bayes_matches_brute_force(spark):
 
     for (u, b), p in got.items():
         assert p == pytest.approx(brute(u, b), abs=1e-9)
+
+
+def test_positions_match_a_full_sort(spark):
+    import random
+    rnd = random.Random(5)
+    rows = [(u, rid, float(rnd.choice([1, 2, 2, 3])), rnd.randint(1, 60))
+            for rid, u in enumerate(["a"] * 300 + ["b"] * 7)]
+    df = spark.createDataFrame(rows, "user_id string, review_id long, actual double, beer_id long")
+    got = {r["review_id"]: r["position"] for r in
+           ranking.positions(df, "user_id", "actual", ["beer_id", "review_id"]).collect()}
+    for user in ("a", "b"):
+        mine = sorted((r for r in rows if r[0] == user), key=lambda r: (-r[2], r[3], r[1]))
+        assert [got[r[1]] for r in mine] == list(range(1, len(mine) + 1))
