@@ -81,7 +81,7 @@ def histogram_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
               .filter(F.col("value").between(lo, F.col("_hi")))
               .select("metric", _bin_of(F.col("value"), lo, F.col("_hi"), F.col("_bins")).alias("bin"))
               .groupBy("metric", "bin").agg(F.count(F.lit(1)).alias("n")))
-    return (F.broadcast(_bin_grid(spark, FIXED_BINS)).join(binned, ["metric", "bin"], "left")
+    return (_bin_grid(spark, FIXED_BINS).join(binned, ["metric", "bin"], "left")
             .select("metric", "bin", "bin_lo", "bin_hi", F.coalesce("n", F.lit(0)).alias("n")))
 
 
@@ -100,7 +100,7 @@ def histogram_auto(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFr
                           .otherwise(F.floor((F.col("value") - lo) / width) + 1).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-    return (F.broadcast(grid).join(counts, "bin", "left")
+    return (grid.join(counts, "bin", "left")
             .select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("bin_lo"),
                     (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_hi"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
@@ -140,7 +140,7 @@ def reviewer_activity_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n_users"), F.sum("n").alias("n_reviews"),
                 F.max("n").alias("_top")))
     tiers = spark.createDataFrame([(t,) for t, _, _ in ACTIVITY_TIERS], "tier string")
-    return (F.broadcast(tiers).join(agg, "tier", "left")
+    return (tiers.join(agg, "tier", "left")
             .select("tier", F.coalesce("n_users", F.lit(0)).cast("bigint").alias("n_users"),
                     F.coalesce("n_reviews", F.lit(0)).cast("bigint").alias("n_reviews"),
                     F.coalesce(F.col("_top") / F.col("n_reviews"), F.lit(0.0)).alias("top_share")))
