@@ -74,6 +74,14 @@ def lookup_top_styles(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("user_id", "rank", "style_name", "avg_score"))
 
 
+def lookup_top_producers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Published top breweries of every user named in service requests."""
+    w = Warehouse(spark, data_dir)
+    users = w.score_requests.select("user_id").distinct()
+    return (top_producers(w).join(users, "user_id", "left_semi")
+            .select("user_id", "rank", "brewery_name", "avg_score"))
+
+
 def lookup_user_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """User names for the user ids of service requests; unknown ids give no row."""
     w = Warehouse(spark, data_dir)
@@ -169,6 +177,11 @@ SELECT user_id, rank, style_name, avg_score FROM t
 WHERE user_id IN (SELECT user_id FROM score_requests)
 """
 
+LOOKUP_TOP_PRODUCERS_SQL = "WITH t AS (" + TOP_PRODUCERS_SQL + """)
+SELECT user_id, rank, brewery_name, avg_score FROM t
+WHERE user_id IN (SELECT user_id FROM score_requests)
+"""
+
 LOOKUP_USER_NAMES_SQL = """
 SELECT user_id, user_name FROM reviewers
 WHERE user_id IN (SELECT user_id FROM score_requests)
