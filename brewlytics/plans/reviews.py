@@ -346,3 +346,19 @@ SELECT b.brewery_id, br.brewery_name, count(DISTINCT c.beer_id) AS n_beers, coun
 FROM clean c JOIN beers b USING (beer_id) LEFT JOIN breweries br ON br.brewery_id = b.brewery_id
 GROUP BY b.brewery_id, br.brewery_name
 """
+
+
+def user_activity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review year: clean reviews, distinct reviewers and mean score (rows
+    without a review date are left out), to follow the site's activity."""
+    rows = clean(spark, data_dir).filter(F.col("review_date").isNotNull())
+    return (rows.groupBy(F.year("review_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_reviews"), F.count_distinct("user_id").alias("n_users"),
+                 F.avg("score").alias("mean_score")))
+
+
+USER_ACTIVITY_BY_YEAR_SQL = "WITH " + CLEAN_SQL + """
+SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS n_reviews,
+       count(DISTINCT user_id) AS n_users, avg(score) AS mean_score
+FROM clean WHERE review_date IS NOT NULL GROUP BY year(review_date)
+"""
