@@ -28,7 +28,7 @@ def top_styles(w: Warehouse, n: int = 5, min_reviews: int = ALS_MIN_REVIEWS) ->
     """Top styles of active users: the activity filter is applied to the
     per-(user, style) aggregate, so the reviews are shuffled once."""
     prof = category_profile(clean_with_beers(w), "style_id", min_user_rows=min_reviews)
-    return top_categories(prof, F.broadcast(w.styles), "style_id", "style_name", n)
+    return top_categories(prof, w.styles, "style_id", "style_name", n)
 
 
 def top_producers(w: Warehouse, n: int = 5, min_reviews: int = ALS_MIN_REVIEWS) -> DataFrame:
@@ -95,7 +95,7 @@ def lookup_beers(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = w.score_requests.filter(F.col("beer_id").isNotNull()).select("beer_id").distinct()
     return (w.beers.join(ids, "beer_id", "left_semi")
             .join(w.breweries.select("brewery_id", "brewery_name"), "brewery_id", "left")
-            .join(F.broadcast(w.styles), "style_id", "left")
+            .join(w.styles, "style_id", "left")
             .select("beer_id", "beer_name", "brewery_name", "style_name", "abv", "ratings_count"))
 
 

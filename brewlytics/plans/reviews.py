@@ -96,8 +96,8 @@ def histogram_auto(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFr
     if width == 0:
         binned = z.select(F.lit(1).alias("bin"))
     else:
-        binned = z.select(F.when(F.col("value") == hi, F.lit(bins))
-                          .otherwise(F.floor((F.col("value") - lo) / width) + 1).cast("int").alias("bin"))
+        binned = z.select(F.greatest(F.lit(1), F.least(
+            F.lit(bins), F.floor((F.col("value") - lo) / width) + 1)).cast("int").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
     return (grid.join(counts, "bin", "left")
@@ -111,7 +111,7 @@ def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Warehouse(spark, data_dir)
     rows = clean_reviews(w.reviews).select("beer_id").join(
         w.beers.select("beer_id", "beer_name", "style_id", "brewery_id"), "beer_id").distinct()
-    styles = (rows.select("style_id").distinct().join(F.broadcast(w.styles), "style_id", "left")
+    styles = (rows.select("style_id").distinct().join(w.styles, "style_id", "left")
               .select(F.lit("style").alias("kind"), F.col("style_id").alias("id"),
                       F.col("style_name").alias("name")))
     breweries = (rows.select("brewery_id").distinct()
@@ -190,7 +190,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
 def style_summary(w: Warehouse) -> DataFrame:
     rows = (unique_reviews(w.reviews).select("beer_id", "score", "overall")
             .join(w.beers.select("beer_id", "style_id", "abv"), "beer_id")
-            .join(F.broadcast(w.styles), "style_id"))
+            .join(w.styles, "style_id"))
     return rows.groupBy("style_id", "style_name").agg(
         F.count(F.lit(1)).alias("n_reviews"), F.avg("score").alias("mean_score"),
         F.avg("overall").alias("mean_overall"), F.avg("abv").alias("mean_abv"))

@@ -70,6 +70,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on whatever file system its path names."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str):
+    """A stored table, or no rows of its schema before its first write."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared root for one run of a job."""
     root = checkpoint_root(spark)

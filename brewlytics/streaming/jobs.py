@@ -9,8 +9,8 @@ Results are written per micro-batch through ``foreachBatch``:
 
 * the warehouse load appends only rows whose key is not yet in the table
   (idempotent if a batch is replayed after a failure);
-* running aggregates are published as a new version of a table per batch
-  (complete output), and readers take the newest version.
+* running aggregates are published as a version of a table per batch
+  (complete output); a replayed batch repeats its version, which counts once.
 
 No watermark is set: the jobs must count rows however late they arrive, so
 de-duplication state holds every key seen.  The RocksDB state store keeps
@@ -58,7 +58,7 @@ def _run(query_writer, checkpoint_dir: str) -> StreamingQuery:
 
 def stream_reviews_to_warehouse(spark: SparkSession, landing_dir: str, beers: DataFrame,
                                 reviewers: DataFrame, warehouse_dir: str, checkpoint_dir: str,
-                                files_per_batch: int | None = 1) -> DataFrame:
+                                files_per_batch: int | None = None) -> DataFrame:
     """Append arriving reviews to the warehouse once per review_id.
 
     Unknown beers or users go to quarantine; replays and repeats add nothing.
@@ -86,12 +86,12 @@ def _clean_stream(stream: DataFrame) -> DataFrame:
 
 
 def stream_style_stats(spark: SparkSession, landing_dir: str, beers: DataFrame, styles: DataFrame,
-                       out_dir: str, checkpoint_dir: str, files_per_batch: int | None = 1) -> DataFrame:
+                       out_dir: str, checkpoint_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Running count and mean score of clean reviews per style."""
     _prepare(spark)
     stream = _clean_stream(read_arrivals(spark, landing_dir, REVIEW_SCHEMA, files_per_batch))
     agg = (stream.join(beers.select("beer_id", "style_id"), "beer_id")
-           .join(F.broadcast(styles.select("style_id", "style_name")), "style_id")
+           .join(styles.select("style_id", "style_name"), "style_id")
            .groupBy("style_id", "style_name")
            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("score").alias("mean_score")))
     _run(agg.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(out_dir)),
@@ -100,7 +100,7 @@ def stream_style_stats(spark: SparkSession, landing_dir: str, beers: DataFrame,
 
 
 def stream_daily_reviews(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                         files_per_batch: int | None = 1) -> DataFrame:
+                         files_per_batch: int | None = None) -> DataFrame:
     """Reviews per review day and their mean score, late rows counted in their day."""
     _prepare(spark)
     stream = read_arrivals(spark, landing_dir, REVIEW_SCHEMA, files_per_batch)
@@ -119,7 +119,7 @@ CRAWL_SCHEMA = ("page_url string, fetched_at timestamp, beer_name string, brewer
 
 
 def stream_crawl_latest(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                        files_per_batch: int | None = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Newest fetch of each crawled page, with the number of distinct fetch times."""
     _prepare(spark)
     stream = read_arrivals(spark, landing_dir, CRAWL_SCHEMA, files_per_batch)

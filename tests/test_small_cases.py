@@ -36,12 +36,11 @@ def test_stop_words_are_cleaned(spark):
 
 
 def test_term_frequency_sentence(spark):
-    text = "This is a test of the tf function. It should return non-stopword frequencies"
+    text = "Amber foam over a dark malt base, and the foam stays"
     df = spark.createDataFrame([(1, text)], "review_id long, review_content string")
-    tf = T.term_frequency(T.tokenize(df, _stop(spark, ["this", "is", "a", "of", "the", "it"])))
+    tf = T.term_frequency(T.tokenize(df, _stop(spark, ["over", "a", "and", "the"])))
     rows = {r["term"]: r["tf"] for r in tf.collect()}
-    assert set(rows) == {"test", "tf", "function", "should", "return", "non", "stopword", "frequencies"}
-    assert all(abs(v - 0.125) < 1e-12 for v in rows.values())
+    assert rows == pytest.approx({"foam": 2 / 7} | {t: 1 / 7 for t in ("amber", "dark", "malt", "base", "stays")})
 
 
 @pytest.fixture
@@ -73,16 +72,14 @@ def test_term_weights(tiny_docs):
 
 
 def test_cosine_cases(spark):
-    users = spark.createDataFrame([("u", t, 2.0) for t in ("foo", "bar", "baz")],
-                                  "user_id string, term string, weight double")
-    items = spark.createDataFrame(
-        [(1, "foo", 3.0), (1, "bar", 2.0), (1, "baz", 1.0), (2, "foo", 20.0), (2, "bar", 1.0),
-         (2, "baz", 1.0), (4, "foo", 0.0), (4, "bar", 0.0), (4, "baz", 0.0)],
-        "beer_id long, term string, weight double")
-    vocab = spark.createDataFrame([("foo",), ("bar",), ("baz",)], "term string")
+    weights = lambda *values: list(zip(("oak", "peat", "rye"), map(float, values)))
+    users = spark.createDataFrame([("u", *w) for w in weights(1, 2, 2)], "user_id string, term string, weight double")
+    items = spark.createDataFrame([(beer, *w) for beer, vector in ((1, (2, 1, 2)), (2, (0, 3, 4)), (4, (0, 0, 0)))
+                                   for w in weights(*vector)], "beer_id long, term string, weight double")
+    vocab = spark.createDataFrame([("oak",), ("peat",), ("rye",)], "term string")
     pairs = spark.createDataFrame([("u", b) for b in (1, 2, 3, 4)], "user_id string, beer_id long")
     got = {r["beer_id"]: r["prediction"] for r in cosine.cosine_scores(pairs, users, items, vocab).collect()}
-    assert got == pytest.approx({1: 0.925820, 2: 0.633504, 3: 0.0, 4: 0.0}, abs=1e-6)
+    assert got == pytest.approx({1: 8 / 9, 2: 14 / 15, 3: 0.0, 4: 0.0})
 
 
 @pytest.mark.parametrize("actual,predicted,expected", [

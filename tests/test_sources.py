@@ -68,3 +68,10 @@ def test_published_versions(spark, tmp_path):
     publish(spark.createDataFrame([(1, "a")], "k int, v string"), table, version="0001")
     publish(spark.createDataFrame([(1, "b"), (2, "c")], "k int, v string"), table, version="0002")
     assert sorted(tuple(r) for r in read_published(spark, table).collect()) == [(1, "b"), (2, "c")]
+    # A repeated version counts once, a stop before the record changes nothing, and no rows replace rows.
+    publish(spark.createDataFrame([(3, "d")], "k int, v string"), table, version="0002")
+    spark.createDataFrame([(9, "lost")], "k int, v string").write.parquet(f"{table}/attempts/9")
+    assert [tuple(r) for r in read_published(spark, table).collect()] == [(3, "d")]
+    publish(spark.createDataFrame([], "k int, v string"), table, version="0003")
+    empty = read_published(spark, table)
+    assert empty.columns == ["k", "v"] and empty.count() == 0
