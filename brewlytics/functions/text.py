@@ -6,10 +6,8 @@ characters outside ``[A-Za-z0-9_]`` and empty pieces are dropped.  Non-ASCII
 letters therefore split words (``Kölsch`` gives ``k`` and ``lsch``) and
 ``isn't`` gives ``isn`` and ``t``.  Order and repeats are kept.
 
-Stop-word and lemma lookups use small fixed reference tables.  They are turned
-into literal arrays / maps held in the query plan (a map-side filter, no
-shuffle) when their size is within ``LITERAL_LOOKUP_LIMIT``; larger tables take
-an exact explode-and-join path instead.
+Stop words and lemmas are fixed reference lists.  They are held in the query plan
+and looked up by hash, without a shuffle.
 """
 
 from __future__ import annotations
@@ -21,10 +19,6 @@ from pyspark.sql import functions as F
 
 TOKEN_SPLIT_PATTERN = "[^A-Za-z0-9_]+"
 
-# Largest lookup table that is inlined into the plan as a literal.
-LITERAL_LOOKUP_LIMIT = 50_000
-
-
 def ascii_lower(col: Column) -> Column:
     """Lower-case A-Z only; other characters are unchanged."""
     return F.translate(col, string.ascii_uppercase, string.ascii_lowercase)
@@ -45,56 +39,15 @@ def clean_stop_words(stop_words: DataFrame, word_col: str = "word") -> DataFrame
             .distinct())
 
 
-def _bounded_collect(df: DataFrame, limit: int) -> list | None:
-    rows = df.limit(limit + 1).collect()
-    return None if len(rows) > limit else rows
-
-
-def literal_stop_list(stop_set: DataFrame, limit: int = LITERAL_LOOKUP_LIMIT) -> list[str] | None:
-    """The stop set as a Python list when it is small enough to inline, else None."""
-    rows = _bounded_collect(stop_set.select("word"), limit)
-    return None if rows is None else sorted(r["word"] for r in rows)
-
-
 def drop_stop_words(tokens: Column, stop_list: list[str]) -> Column:
-    """Remove stop words from a token array, keeping order and repeats."""
-    if not stop_list:
-        return tokens
-    stop_arr = F.array(*[F.lit(w) for w in stop_list])
-    return F.filter(tokens, lambda t: ~F.array_contains(stop_arr, t))
+    """Remove stop words from a token array, keeping order and repeats (a hash lookup per token)."""
+    return F.filter(tokens, lambda t: ~t.isin(stop_list)) if stop_list else tokens
 
 
-def tokens_without_stop_words(df: DataFrame, key: str, tokens_col: str,
-                              stop_set: DataFrame, stop_list: list[str] | None) -> DataFrame:
-    """Replace ``tokens_col`` by the tokens not in the stop set.
-
-    With an inlined list this is a projection.  Otherwise tokens are exploded
-    with their positions, anti-joined with the stop set and gathered back in
-    order (``key`` must identify rows).
-    """
-    if stop_list is not None:
-        return df.withColumn(tokens_col, drop_stop_words(F.col(tokens_col), stop_list))
-    exploded = (df.select(key, F.posexplode(tokens_col).alias("pos", "word"))
-                .join(stop_set, "word", "left_anti"))
-    gathered = (exploded.groupBy(key)
-                .agg(F.sort_array(F.collect_list(F.struct("pos", "word"))).alias("_pw"))
-                .select(key, F.transform("_pw", lambda s: s["word"]).alias(tokens_col)))
-    return (df.drop(tokens_col).join(gathered, key, "left")
-            .withColumn(tokens_col, F.coalesce(F.col(tokens_col), F.array().cast("array<string>"))))
-
-
-def literal_lemma_map(lemma_map: DataFrame, limit: int = LITERAL_LOOKUP_LIMIT) -> Column | None:
-    """The term -> lemma table as a literal map column, or None when too large."""
-    rows = _bounded_collect(lemma_map.select("term", "lemma"), limit)
-    if rows is None:
-        return None
-    rows = sorted((r["term"], r["lemma"]) for r in rows)
-    if not rows:
-        return F.create_map().cast("map<string,string>")
-    return F.map_from_arrays(F.array(*[F.lit(t) for t, _ in rows]),
-                             F.array(*[F.lit(lm) for _, lm in rows]))
-
-
-def lemmatize(tokens: Column, lemma_map_col: Column) -> Column:
-    """Replace each token found in the map by its lemma."""
-    return F.transform(tokens, lambda t: F.coalesce(F.element_at(lemma_map_col, t), t))
+def lemmatize(tokens: Column, lemmas: dict[str, str]) -> Column:
+    """Replace each token that has a lemma by it; only those are looked up in the map."""
+    if not lemmas:
+        return tokens
+    terms = sorted(lemmas)
+    lemma_of = F.map_from_arrays(F.array(*map(F.lit, terms)), F.array(*(F.lit(lemmas[t]) for t in terms)))
+    return F.transform(tokens, lambda t: F.when(t.isin(terms), F.element_at(lemma_of, t)).otherwise(t))

@@ -13,34 +13,31 @@ and no smoothing - globally or within each user's own reviews.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brewlytics.functions.text import (clean_stop_words, lemmatize, literal_lemma_map,
-                                       literal_stop_list, raw_tokens, tokens_without_stop_words)
+from brewlytics.functions.text import clean_stop_words, drop_stop_words, lemmatize, raw_tokens
 
 
 class StopWords:
-    """A cleaned stop set, inlined into plans when it is small."""
+    """A cleaned stop list.  The lists are written by hand and do not grow with the data."""
 
     def __init__(self, stop_words: DataFrame):
-        self.table = clean_stop_words(stop_words)
-        self.inline = literal_stop_list(self.table)
+        self.inline = sorted(r["word"] for r in clean_stop_words(stop_words).collect())
 
-    def strip(self, df: DataFrame, key: str, tokens_col: str) -> DataFrame:
-        return tokens_without_stop_words(df, key, tokens_col, self.table, self.inline)
+    def strip(self, tokens: Column) -> Column:
+        return drop_stop_words(tokens, self.inline)
 
 
-def tokenize(df: DataFrame, stop: StopWords, text_col: str = "review_content",
-             key: str = "review_id", out: str = "tokens") -> DataFrame:
+def tokenize(df: DataFrame, stop: StopWords, text_col: str = "review_content", out: str = "tokens") -> DataFrame:
     """Add ``out``: the text's tokens without stop words, in order, repeats kept."""
-    return stop.strip(df.withColumn(out, raw_tokens(F.col(text_col))), key, out)
+    return df.withColumn(out, stop.strip(raw_tokens(F.col(text_col))))
 
 
 def description_tokens(beers: DataFrame, stop: StopWords) -> DataFrame:
     """Tokens of each beer's description, computed once per beer."""
     return tokenize(beers.select("beer_id", "commercial_desc"), stop, "commercial_desc",
-                    "beer_id", "desc_tokens").select("beer_id", "desc_tokens")
+                    "desc_tokens").select("beer_id", "desc_tokens")
 
 
 def tokenize_reviews(reviews: DataFrame, beers: DataFrame, stop: StopWords) -> DataFrame:
@@ -55,20 +52,8 @@ def tokenize_reviews(reviews: DataFrame, beers: DataFrame, stop: StopWords) -> D
 def normalize_tokens(reviews: DataFrame, lemma_map: DataFrame, stop: StopWords,
                      text_col: str = "review_content") -> DataFrame:
     """Tokens mapped to lemmas before stop words are removed."""
-    lemmas = literal_lemma_map(lemma_map)
-    toks = reviews.withColumn("tokens", raw_tokens(F.col(text_col)))
-    if lemmas is not None:
-        toks = toks.withColumn("tokens", lemmatize(F.col("tokens"), lemmas))
-    else:
-        pieces = (toks.select("review_id", F.posexplode("tokens").alias("pos", "term"))
-                  .join(lemma_map.select("term", "lemma"), "term", "left")
-                  .select("review_id", "pos", F.coalesce("lemma", "term").alias("term")))
-        gathered = (pieces.groupBy("review_id")
-                    .agg(F.sort_array(F.collect_list(F.struct("pos", "term"))).alias("_pt"))
-                    .select("review_id", F.transform("_pt", lambda s: s["term"]).alias("tokens")))
-        toks = (toks.drop("tokens").join(gathered, "review_id", "left")
-                .withColumn("tokens", F.coalesce("tokens", F.array().cast("array<string>"))))
-    return stop.strip(toks, "review_id", "tokens")
+    lemmas = {r["term"]: r["lemma"] for r in lemma_map.select("term", "lemma").collect()}
+    return reviews.withColumn("tokens", stop.strip(lemmatize(raw_tokens(F.col(text_col)), lemmas)))
 
 
 def occurrences(docs: DataFrame, cols: list[str], tokens_col: str = "tokens") -> DataFrame:

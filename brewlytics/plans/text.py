@@ -15,6 +15,7 @@ from brewlytics.operators import normalize
 from brewlytics.operators import text_features as T
 from brewlytics.operators.clean import clean_reviews
 from brewlytics.plans.common import CLEAN_SQL, SPLIT_SQL, active_split, clean
+from brewlytics.plans.splits import zscore_table
 from brewlytics.session import materialize, run_folder
 from brewlytics.sources.tables import Warehouse
 
@@ -169,6 +170,36 @@ def extreme_length_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return longest.unionByName(shortest).select("which", "review_id", "n_tokens")
 
 
+def extreme_length_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewed beers whose descriptions have the most and the fewest tokens (ties: smallest id)."""
+    w = Warehouse(spark, data_dir)
+    beers = w.beers.join(clean_reviews(w.reviews).select("beer_id"), "beer_id", "left_semi").select(
+        "beer_id", "commercial_desc")
+    sizes = materialize(T.description_tokens(beers, T.StopWords(w.stop_words)).select(
+        "beer_id", F.size("desc_tokens").alias("n_tokens")))
+    ends = [(sizes.orderBy(order, "beer_id").limit(1), which)
+            for order, which in ((F.desc("n_tokens"), "longest"), (F.asc("n_tokens"), "shortest"))]
+    longest, shortest = (row.select(F.lit(which).alias("which"), "beer_id", "n_tokens") for row, which in ends)
+    return longest.unionByName(shortest)
+
+
+def feature_histograms(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
+    """Equal-width bins, from minimum to maximum, of the overall mark's z-scores and of the terms' idf."""
+    values = materialize(
+        zscore_table(spark, data_dir).select(F.lit("overall_z").alias("feature"), F.col("z_overall").alias("value"))
+        .unionByName(idf_global(spark, data_dir).select(F.lit("idf").alias("feature"), F.col("idf").alias("value")))
+        .filter("value is not null"))
+    edges = values.groupBy("feature").agg(F.min("value").alias("lo"), ((F.max("value") - F.min("value")) / bins).alias("width"))
+    place = F.when(F.col("width") > 0, F.floor((F.col("value") - F.col("lo")) / F.col("width")) + 1).otherwise(1)
+    counts = (values.join(edges, "feature").groupBy("feature", F.greatest(F.lit(1), F.least(F.lit(bins), place)).cast("int").alias("bin"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    grid = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"), F.explode(
+        F.array(F.lit("overall_z"), F.lit("idf"))).alias("feature"))
+    return (grid.join(edges, "feature", "left").join(counts, ["feature", "bin"], "left")
+            .select("feature", "bin", (F.col("lo") + (F.col("bin") - 1) * F.col("width")).alias("bin_lo"),
+                    (F.col("lo") + F.col("bin") * F.col("width")).alias("bin_hi"), F.coalesce("n", F.lit(0)).alias("n")))
+
+
 # Reference SQL.  Tokens: ASCII lower-case, split on non-word runs, drop empty
 # pieces and stop words.
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -284,3 +315,11 @@ UNION ALL
 (SELECT 'loved', CAST(row_number() OVER (ORDER BY weight DESC, term) AS INTEGER), term, weight,
         (SELECT count(*) FROM pol) FROM pol ORDER BY weight DESC, term LIMIT 20)
 """
+
+EXTREME_LENGTH_DESCRIPTIONS_SQL = "WITH " + CLEAN_SQL + "," + _STOP_SQL + f""",
+t AS (SELECT beer_id, CAST(len({_tokens_sql('commercial_desc')}) AS INTEGER) AS n_tokens
+      FROM beers CROSS JOIN stop WHERE beer_id IN (SELECT beer_id FROM clean))
+(SELECT 'longest' AS which, beer_id, n_tokens FROM t ORDER BY n_tokens DESC, beer_id LIMIT 1)
+UNION ALL
+(SELECT 'shortest', beer_id, n_tokens FROM t ORDER BY n_tokens, beer_id LIMIT 1)
+"""
