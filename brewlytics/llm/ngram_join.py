@@ -41,6 +41,8 @@ BAND = 4
 COMMON = 8
 #: Sets that one task compares with each other or with as many others.
 BLOCK = 2048
+#: Shingles whose signatures one task matches, about.
+RANGE_SHINGLES = 4_000_000
 SIG_BYTES = 5
 
 
@@ -177,9 +179,11 @@ def _match_range(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out)[columns] if out else pd.DataFrame(columns=columns)
 
 
-def candidate_links(docs: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of shingle classes whose closure holds every similar pair."""
-    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def candidate_links(docs: DataFrame, shingles: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of shingle classes whose closure holds every similar pair.
+
+    The signatures are cut into more ranges the more ``shingles`` the documents have in all."""
+    ranges = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-shingles // RANGE_SHINGLES))
     found = materialize(_packed_signatures(docs, ranges).groupBy("part").applyInPandas(
         _match_range, "common boolean, a long, b long, a_up int, b_up int, shared long, need long"))
     usual = found.filter("common")
@@ -240,7 +244,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = materialize(shingle_classes(docs))
     classes = (rows.filter("class_key is not null and doc_id is not null")
                .groupBy("class_key").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(candidate_links(docs), "a", "b")
+    shingles = rows.agg(F.sum("n_shingles")).first()[0] or 0
+    groups = connected_components(candidate_links(docs, shingles), "a", "b")
     groups = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
     members = groups.join(classes, F.col("node") == F.col("class_key")).select("first_id", "component")
     blocks = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK)).cast("int").alias("blocks"))

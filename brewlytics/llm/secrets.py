@@ -20,7 +20,8 @@ HEX = r"[0-9a-f]+"
 #: Kinds that are certain: pattern, the group that must have a length, and that length.
 CERTAIN = {"assign": (ASSIGN, 2, 6), "access": (ACCESS, 0, 20), "hex": (HEX, 0, 24)}
 #: Runs of 32 to 64 key characters with a digit, a small and a capital letter.
-BARE = r"(?<![A-Za-z0-9+/_-])(?=[a-z+/_-]*[A-Z0-9])[A-Za-z0-9+/_-]{32,64}(?![A-Za-z0-9+/_-])"
+BARE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
+        r"[A-Za-z0-9+/_-]{32,64}(?![A-Za-z0-9+/_-])")
 ENDPOINT = r"""https?://[^\s"'<>]+"""
 #: Characters within which parts belong together.
 SCOPE = 300
