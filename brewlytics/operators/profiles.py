@@ -1,8 +1,7 @@
 """User profiles over categories (style or brewery).
 
-Means are taken over integer tenths of a point where scores carry one decimal,
-so two categories with equal means compare equal whatever the order of
-summation; other scores fall back to an ordinary double mean.
+Means are taken over whole millionths of a point, so two categories with equal
+means compare equal whatever the order of summation.
 """
 
 from __future__ import annotations
@@ -11,12 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+SCORE_UNITS = 1_000_000
+
+
 def exact_mean(score_col: str = "score"):
-    """Mean of the scores, exact in tenths when every score has one decimal."""
-    tenths = F.col(score_col) * 10
-    is_tenths = F.min((F.abs(tenths - F.round(tenths)) < 1e-6).cast("int")) == 1
-    exact = F.sum(F.round(tenths).cast("bigint")) / (F.count(score_col) * 10.0)
-    return F.when(is_tenths, exact).otherwise(F.avg(score_col))
+    """Mean of the scores from a sum of whole millionths, the same in any order of rows."""
+    units = F.sum(F.round(F.col(score_col) * SCORE_UNITS).cast("bigint"))
+    return units / (F.count(score_col) * float(SCORE_UNITS))
 
 
 def category_profile(reviews: DataFrame, category_col: str, user_col: str = "user_id",

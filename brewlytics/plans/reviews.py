@@ -163,20 +163,11 @@ def _clean_styles(w: Warehouse) -> DataFrame:
     return clean_reviews(w.reviews).join(w.beers.select("beer_id", "style_id"), "beer_id")
 
 
-def approx_reviewers_per_style(spark: SparkSession, data_dir: str, rsd: float = 0.01,
-                               exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct reviewers per style (HyperLogLog++, 1% standard error).
-
-    Styles whose estimate is under ``exact_below`` are recounted exactly from
-    distinct (style, user) pairs, so small counts carry no error at all.
-    """
-    rows = _clean_styles(Warehouse(spark, data_dir)).select("style_id", "user_id")
-    approx = rows.groupBy("style_id").agg(F.approx_count_distinct("user_id", rsd).alias("_a"))
-    small = approx.filter(F.col("_a") < exact_below).select("style_id")
-    exact = (rows.join(small, "style_id", "left_semi").distinct()
-             .groupBy("style_id").agg(F.count(F.lit(1)).alias("_e")))
-    return (approx.join(exact, "style_id", "left")
-            .select("style_id", F.coalesce("_e", "_a").cast("double").alias("n_users_approx")))
+def approx_reviewers_per_style(spark: SparkSession, data_dir: str, log_entries: int = 14) -> DataFrame:
+    """Distinct reviewers per style from a theta sketch: exact up to 2 ** ``log_entries`` reviewers, else within about 1%."""
+    sketch = F.theta_sketch_agg("user_id", log_entries)
+    return (_clean_styles(Warehouse(spark, data_dir)).groupBy("style_id")
+            .agg(F.theta_sketch_estimate(sketch).cast("double").alias("n_users_approx")))
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
