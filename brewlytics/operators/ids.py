@@ -16,19 +16,19 @@ from brewlytics.session import materialize
 
 
 def sorted_ids(df: DataFrame, order_cols: list[str], out: str = "id", start: int = 0,
-               partitions: int | None = None) -> DataFrame:
+               weight: str | None = None) -> DataFrame:
     """Add ``out``: ``start``, ``start + 1``, ... in ascending order of ``order_cols``
-    (which must be unique across rows)."""
-    n = partitions or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    ranged = materialize(df.repartitionByRange(n, *order_cols)
-                         .withColumn("_p", F.spark_partition_id()))
+    (which must be unique across rows).  With a ``weight`` column each row takes that
+    many ids, and ``out`` is its first."""
+    size = F.col(weight) if weight else F.lit(1)
+    ranged = materialize(df.repartitionByRange(*order_cols).withColumn("_p", F.spark_partition_id()))
     counts = sorted((r["_p"], r["n"]) for r in
-                    ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("n")).collect())
+                    ranged.groupBy("_p").agg(F.sum(size).alias("n")).collect())
     offsets, acc = [], start
     for p, c in counts:
         offsets += [F.lit(p), F.lit(acc)]
         acc += c
     starts = F.create_map(*offsets) if offsets else F.create_map().cast("map<int,bigint>")
-    w = Window.partitionBy("_p").orderBy(*order_cols)
-    return (ranged.withColumn(out, (F.element_at(starts, F.col("_p")) + F.row_number().over(w) - 1)
+    before = Window.partitionBy("_p").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    return (ranged.withColumn(out, (F.element_at(starts, F.col("_p")) + F.coalesce(F.sum(size).over(before), F.lit(0)))
                               .cast("bigint")).drop("_p"))

@@ -8,11 +8,12 @@ rows - comes back to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from brewlytics.operators.clean import clean_reviews, min_activity, unique_reviews
 from brewlytics.operators import split as S
+from brewlytics.operators.profiles import exact_mean
 from brewlytics.plans.common import ACTIVE_SQL, CLEAN_SQL, clean
 from brewlytics.plans.splits import zscore_table
 from brewlytics.session import run_folder
@@ -353,3 +354,31 @@ SELECT CAST(year(review_date) AS INTEGER) AS year, count(*) AS n_reviews,
        count(DISTINCT user_id) AS n_users, avg(score) AS mean_score
 FROM clean WHERE review_date IS NOT NULL GROUP BY year(review_date)
 """
+
+
+MIN_RATINGS = 5
+
+
+def best_beers_by_style(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Each style's best-rated beers among those with at least five clean reviews,
+    to offer users whom the models do not know.  Means are exact, so ties are true ties."""
+    w = Warehouse(spark, data_dir)
+    rated = (clean_reviews(w.reviews).groupBy("beer_id")
+             .agg(exact_mean().alias("avg_score"), F.count(F.lit(1)).alias("n_ratings"))
+             .filter(F.col("n_ratings") >= MIN_RATINGS))
+    best = Window.partitionBy("style_id").orderBy(F.desc("avg_score"), F.desc("n_ratings"), "beer_id")
+    return (rated.join(w.beers.select("beer_id", "beer_name", "style_id"), "beer_id")
+            .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= n)
+            .join(w.styles.select("style_id", "style_name"), "style_id", "left")
+            .select("style_id", "rank", "style_name", "beer_id", "beer_name", "avg_score", "n_ratings"))
+
+
+BEST_BEERS_BY_STYLE_SQL = "WITH " + CLEAN_SQL + f""",
+rated AS (SELECT beer_id, sum(CAST(round(score * 1000000) AS BIGINT)) / (count(*) * 1000000.0) AS avg_score,
+                 count(*) AS n_ratings FROM clean GROUP BY beer_id HAVING count(*) >= {MIN_RATINGS}),
+ranked AS (SELECT r.*, b.beer_name, b.style_id, CAST(row_number() OVER (
+             PARTITION BY b.style_id ORDER BY avg_score DESC, n_ratings DESC, beer_id) AS INTEGER) AS rank
+           FROM rated r JOIN beers b USING (beer_id))
+SELECT r.style_id, rank, style_name, beer_id, beer_name, avg_score, n_ratings
+FROM ranked r LEFT JOIN styles s ON s.style_id = r.style_id WHERE rank <= 10
+"""

@@ -21,6 +21,8 @@ from brewlytics.sources.tables import Warehouse
 
 VOCABULARY_K = 500
 NAIVE_BAYES_VOCABULARY_K = 400
+#: Sub-scores of a review.
+ASPECTS = ("aroma", "appearance", "taste", "palate", "overall")
 
 
 def stop_words(spark: SparkSession, data_dir: str) -> T.StopWords:
@@ -122,6 +124,26 @@ def term_polarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return polarity_of(TextInputs(spark, data_dir).docs)
 
 
+def aspect_term_polarity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Terms that go with high and low marks for each aspect of a beer.
+
+    All aspects share one pass over the tokens.  Writes each user's term weights, a
+    column for each aspect, and returns their sums over the users."""
+    train = (active_split(spark, data_dir).filter(F.col("is_train"))
+             .select("review_id", "user_id", "review_content", *ASPECTS))
+    tokens = T.tokenize(train, stop_words(spark, data_dir)).drop("review_content")
+    docs = materialize(normalize.zscores(tokens, "user_id", ASPECTS, tuple(f"z_{a}" for a in ASPECTS)))
+    sums = (T.occurrences(docs, ["user_id", *(f"z_{a}" for a in ASPECTS)]).groupBy("user_id", "term")
+            .agg(*(F.sum(F.col(f"z_{a}") / F.col("_len")).alias(a) for a in ASPECTS)))
+    weights = sums.join(T.idf_by_key(docs, "user_id"), ["user_id", "term"]).select(
+        "user_id", "term", *((F.col(a) * F.col("idf")).alias(a) for a in ASPECTS))
+    out_dir = out_dir or run_folder(spark, "aspect_profiles")
+    weights.write.parquet(out_dir)
+    return (spark.read.parquet(out_dir).groupBy("term").agg(*(F.sum(a).alias(a) for a in ASPECTS))
+            .unpivot(["term"], list(ASPECTS), "aspect", "weight").filter("weight is not null")
+            .select("aspect", "term", "weight"))
+
+
 def select_vocabulary(spark: SparkSession, data_dir: str, k: int = VOCABULARY_K) -> DataFrame:
     """The k most disliked and k most liked terms."""
     return vocabulary_of(TextInputs(spark, data_dir).docs, k).select("term", "weight", "side")
@@ -323,3 +345,19 @@ t AS (SELECT beer_id, CAST(len({_tokens_sql('commercial_desc')}) AS INTEGER) AS
 UNION ALL
 (SELECT 'shortest', beer_id, n_tokens FROM t ORDER BY n_tokens, beer_id LIMIT 1)
 """
+
+
+def _aspect_sql(aspect: str) -> str:
+    return f"""
+SELECT '{aspect}' AS aspect, term, sum(w * idf) AS weight
+FROM (SELECT user_id, term, sum(z / l) AS w
+      FROM (SELECT t.user_id, len(t.tokens) AS l, unnest(t.tokens) AS term,
+                   CASE WHEN lo = hi OR sd = 0 THEN 0.0 ELSE (s.{aspect} - m) / sd END AS z
+            FROM tr t JOIN split s USING (review_id)
+            JOIN (SELECT user_id, avg({aspect}) AS m, stddev_pop({aspect}) AS sd, min({aspect}) AS lo, max({aspect}) AS hi
+                  FROM split WHERE is_train GROUP BY user_id) a ON a.user_id = t.user_id
+            WHERE s.{aspect} IS NOT NULL) GROUP BY user_id, term)
+JOIN idfu USING (user_id, term) GROUP BY term"""
+
+
+ASPECT_TERM_POLARITY_SQL = _TRAIN_DOCS_SQL + " UNION ALL ".join(map(_aspect_sql, ASPECTS))
