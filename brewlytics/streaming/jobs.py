@@ -81,8 +81,9 @@ def _publish_each_batch(out_dir: str):
 
 
 def _clean_stream(stream: DataFrame) -> DataFrame:
-    return (stream.dropDuplicates(["review_id"])
-            .filter(F.col("score").isNotNull() & (F.col("review_content") != "")))
+    """Beer and score of each clean review, once; texts are dropped before the shuffle by review."""
+    return (stream.filter(F.col("score").isNotNull() & (F.col("review_content") != ""))
+            .select("review_id", "beer_id", "score").dropDuplicates(["review_id"]))
 
 
 def stream_style_stats(spark: SparkSession, landing_dir: str, beers: DataFrame, styles: DataFrame,
@@ -104,7 +105,8 @@ def stream_daily_reviews(spark: SparkSession, landing_dir: str, out_dir: str, ch
     """Reviews per review day and their mean score, late rows counted in their day."""
     _prepare(spark)
     stream = read_arrivals(spark, landing_dir, REVIEW_SCHEMA, files_per_batch)
-    agg = (stream.dropDuplicates(["review_id"]).filter(F.col("review_date").isNotNull())
+    agg = (stream.filter(F.col("review_date").isNotNull())
+           .select("review_id", "review_date", "score").dropDuplicates(["review_id"])
            .groupBy("review_date")
            .agg(F.count(F.lit(1)).alias("n_reviews"), F.avg("score").alias("mean_score")))
     _run(agg.writeStream.outputMode("complete").foreachBatch(_publish_each_batch(out_dir)),
