@@ -1,7 +1,7 @@
 """Toxicity of texts: a small recurrent network over overlapping windows of words.
 
-Each word enters as the sum of two learned vectors: one of the word itself, if it is
-frequent in the training sample, and one of its characters, the mean over groups of
+Each word enters as the sum of two learned vectors: one of the word itself, if it stands
+in a few texts of the training sample, and one of its characters, the mean over groups of
 its letters.  A gated recurrent unit reads each window in both directions, and attention
 pools its states into one score.  A document scores as its worst window, so a remark in
 a long text counts like one in a short text.  The network is trained in numpy on a
@@ -23,8 +23,10 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 #: Labelled rows that the network is trained on, at most: not toxic, and toxic.
 SAMPLE = (2000, 1000)
 WINDOW, STRIDE = 32, 24
-#: Words in at least this part of the sample's toxic or other documents have a vector of their own.
-KNOWN_FROM = 0.1
+#: Words in at least so many documents of the sample have a vector of their own, however rare their language is.
+KNOWN_FROM = 4
+#: Part of the words that each update sees by their letters alone, so that spelling is learned beside known words.
+UNKNOWN = 0.5
 GROUPS = 16384
 #: Bytes of a word's beginnings that count as groups of their own, since insults share stems.
 BEGINNINGS = (5, 6, 7)
@@ -177,11 +179,8 @@ def train(texts: list[str | None], toxic: list[int], steps: int = STEPS) -> Wind
     texts that are not toxic also through a random one."""
     split = [words_of(t) for t in texts]
     seen = {w: None for words in split for w in words}
-    known_words = set()
-    for answer in (0, 1):
-        own = [set(words) for words, t in zip(split, toxic) if t == answer]
-        known_words |= {w for w, n in Counter(w for words in own for w in words).items() if n >= KNOWN_FROM * len(own)}
-    network, rng = WindowNetwork(sorted(known_words)), np.random.default_rng(SEED)
+    documents = Counter(w for words in split for w in set(words))
+    network, rng = WindowNetwork(sorted(w for w, n in documents.items() if n >= KNOWN_FROM)), np.random.default_rng(SEED)
     place = {w: i + 1 for i, w in enumerate(seen)}
     known = np.array([0, *(network.known.get(w, 0) for w in seen)])
     spelling, every = list(seen), letter_groups(list(seen))
@@ -201,14 +200,15 @@ def train(texts: list[str | None], toxic: list[int], steps: int = STEPS) -> Wind
             used, rows = np.unique(np.append(windows[chosen[batch]].ravel(), 0), return_inverse=True)
             flat, counts = letter_groups([spelling[u - 1] for u in used[1:]])
             rows = rows[:-1].reshape(-1, WINDOW)
-            table = network.inputs(known[used[1:]], flat, counts)
+            own_vector = np.where(rng.random(len(counts)) < UNKNOWN, 0, known[used[1:]])
+            table = network.inputs(own_vector, flat, counts)
             trace: list = []
             error = (_sigmoid(network.forward(table, rows, trace)) - wanted[batch]) / len(batch)
             to_table, grads = network.backward(table, rows, trace, error)
             to_means = to_table[1:] @ network.weights["spell"].T / counts[:, None]
             grads["blank"], grads["spell"] = to_table[:1], group_means(network.weights["group"], flat, counts).T @ to_table[1:]
             grads["word"] = np.zeros_like(network.weights["word"])
-            np.add.at(grads["word"], known[used[1:]], to_table[1:])
+            np.add.at(grads["word"], own_vector, to_table[1:])
             grads["group"] = np.stack([np.bincount(flat, np.repeat(to_means[:, d], counts), GROUPS) for d in range(SPELLING)], axis=1)
             for name, grad in grads.items():
                 first, second = moments[name]

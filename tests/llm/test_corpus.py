@@ -224,6 +224,12 @@ def test_toxicity_on_held_out_texts():
     assert ((scores >= 0) & (scores <= 1)).all() and scores[-1] == scores[-2]
 
 
+def test_words_of_a_rare_language_have_vectors():
+    texts = [f"plain words {i % 7}" for i in range(200)] + ["gnarf words"] * 100 + ["grmpf mots"] * 4
+    network = toxicity.train(texts, [0] * 200 + [1] * 104, steps=0)
+    assert {"gnarf", "grmpf"} <= set(network.known)
+
+
 def test_network_gradients():
     rng = np.random.default_rng(2)
     network = toxicity.WindowNetwork(["a", "b"])
