@@ -208,6 +208,17 @@ def test_license_notices(spark):
     assert got == {(0, "MIT", "Released under the MIT License"), (1, "Apache-2.0", texts[1]), (5, "GPL-3.0", texts[5][:-1])}
 
 
+def test_license_texts_and_headers():
+    templates = licenses.Templates(licenses.TEMPLATES)
+    find = lambda text: [n[0] for n in licenses.find_notices(text, templates, licenses.WordHashes())]
+    for name, texts in licenses.TEMPLATES.items():
+        for text in texts:
+            assert find(text) == [name] and find(f"Some words. {text} More words.\n{text}") == [name] * 2
+    assert find("Released under an MIT License") == ["MIT"]
+    assert find("Released, as ever, under an MIT License") == ["MIT"]
+    assert find("Permission is hereby granted to enter the garden, free of charge.") == []
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(9)
     words = ["".join(rng.choices("aeioustrn", k=5)) for _ in range(200)]
