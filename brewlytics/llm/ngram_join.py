@@ -5,6 +5,9 @@ cell is a signature (partition and enumerate).  Two sets that differ in at most
 d shingles differ in at most d cells, so sets that are similar enough must share
 signatures.  The number of cells depends on the band of set sizes; a set near
 the upper end of its band also signs in the next one, where larger partners are.
+The few shingles of a short text may share cells, so that one difference changes all
+of them; there each shingle is a signature, also for the larger sets that short ones
+may link with.
 
 * Signatures are packed by hash range and matched range by range.
 * Signatures of few sets give pairs, kept only if the pair shares as many cells
@@ -37,6 +40,8 @@ SIMILAR = (75, 100)
 WIDTH = 5
 #: Sizes of a band grow by this factor; a band has twice as many cells as its smallest set has shingles.
 BAND = 4
+#: Sets with fewer shingles sign each one; the bands begin here.
+SHORT = BAND ** 2
 #: Signatures of more sets than this are common: they give no pairs.
 COMMON = 8
 #: Sets that one task compares with each other or with as many others.
@@ -71,6 +76,21 @@ def band_of(size: int) -> int:
     return band
 
 
+def signatures(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The signatures of a set: its own (0), and those by which it meets sets of the next or the short sizes (1)."""
+    size = len(shingles)
+    singly = lambda: mix(~shingles)
+    if size < SHORT:
+        return [(0, singly())]
+    band = band_of(size)
+    found = [(0, cell_signatures(shingles, band))]
+    if size * SIMILAR[0] <= (SHORT - 1) * SIMILAR[1]:
+        found.append((1, singly()))
+    elif size * SIMILAR[1] >= BAND ** (band + 1) * SIMILAR[0]:
+        found.append((1, cell_signatures(shingles, band + 1)))
+    return found
+
+
 def shingle_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``class_key``: equal for equal shingle sets, null for empty ones."""
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -101,9 +121,7 @@ def _packed_signatures(docs: DataFrame, ranges: int) -> DataFrame:
                 if not size or key in seen:
                     continue
                 seen.add(key)
-                band = band_of(size)
-                for up in range(1 + (size * SIMILAR[1] >= BAND ** (band + 1) * SIMILAR[0])):
-                    own = cell_signatures(found, band + up)
+                for up, own in signatures(found):
                     sigs.append(own)
                     heads.append((key, len(own), size, up))
             if not sigs:
@@ -164,7 +182,7 @@ def _match_range(pdf: pd.DataFrame) -> pd.DataFrame:
         a, b = np.where(swap, b, a), np.where(swap, a, b)
         small, large = np.minimum(heads[a, 1], heads[b, 1]), np.maximum(heads[a, 1], heads[b, 1])
         need = np.maximum(heads[a, 0], heads[b, 0]) - _most_differences(small, large)
-        # two sets that both sign in the next band meet in their own
+        # two sets that both sign outside their band meet in their own
         good = (heads[a, 2] + heads[b, 2] < 2) & (small * SIMILAR[1] >= large * SIMILAR[0])
         a, b = a[good], b[good]
         out.append(pd.DataFrame({"common": False, "a": keys[a], "b": keys[b], "a_up": heads[a, 2],

@@ -73,6 +73,17 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert got == {i: (len(s), expected[i]) for i, s in sets.items()}
 
 
+def test_short_similar_texts_share_signatures():
+    rng, hashes = random.Random(4), ngram_join.WordHashes()
+    for pair in range(5000):
+        words = [f"w{pair}x{i}" for i in range(rng.choice([7, 7, 7, 8, 10, 14, 17, 19, 22]))]
+        texts = [" ".join(words), " ".join(words + [f"w{pair}y{i}" for i in range(rng.randint(1, max(1, (len(words) - 4) // 3)))])]
+        a, b = map(shingles, texts)
+        if 100 * len(a & b) >= 75 * len(a | b):
+            signed = [{s for _, own in ngram_join.signatures(ngram_join.shingle_set(t, hashes)) for s in own.tolist()} for t in texts]
+            assert signed[0] & signed[1], texts
+
+
 def test_exact_duplicates(docs):
     groups = defaultdict(list)
     for i, text in enumerate(TEXTS):
