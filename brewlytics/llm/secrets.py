@@ -65,11 +65,15 @@ def linked_parts(found: DataFrame) -> DataFrame:
     parts = (found.filter((F.size("bare") > 0) & (F.size("access") + F.size("endpoint") > 0))
              .select("doc_id", "text_key", F.explode(F.concat(*(_named(F.col(kind), kind) for kind in ("access", "bare", "endpoint")))).alias("part"))
              .select("doc_id", "text_key", "part.start", "part.end", "part.kind").distinct())
-    in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end", "kind")
+    # each part begins and ends at a place of its own, so that parts which overlap are never near each other
+    parts = (parts.withColumn("place", F.explode(F.array(F.struct(F.col("end").alias("at"), F.lit(0).alias("opens")),
+                                                         F.struct(F.col("start").alias("at"), F.lit(1).alias("opens")))))
+             .select("*", "place.at", "place.opens"))
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("at", "opens")
     before, after = in_text.rowsBetween(Window.unboundedPreceding, -1), in_text.rowsBetween(1, Window.unboundedFollowing)
-    near = lambda kind: F.coalesce(
-        F.col("start") - F.max(F.when(F.col("kind") == kind, F.col("end"))).over(before) <= SCOPE, F.lit(False)) | F.coalesce(
-        F.min(F.when(F.col("kind") == kind, F.col("start"))).over(after) - F.col("end") <= SCOPE, F.lit(False))
+    place = lambda kind, opens: F.when((F.col("kind") == kind) & (F.col("opens") == opens), F.col("at"))
+    near = lambda kind: F.coalesce(F.when(F.col("opens") == 1, F.col("at") - F.max(place(kind, 0)).over(before) <= SCOPE)
+                                   .otherwise(F.min(place(kind, 1)).over(after) - F.col("at") <= SCOPE), F.lit(False))
     linked = F.when(F.col("kind") == "bare", near("access") | near("endpoint")).when(F.col("kind") == "endpoint", near("bare"))
     span = lambda kind: F.collect_set(F.when(F.col("kind") == kind, F.struct("start", "end")))
     return (parts.withColumn("linked", linked).filter("linked").groupBy("doc_id", "text_key")

@@ -197,6 +197,13 @@ def test_certain_secrets_and_linked_parts(spark):
         assert bool(r["endpoint_part"]) == (r["doc_id"] % len(texts) == 7)
 
 
+def test_a_link_is_no_secret_by_itself(spark):
+    link = f"https://site.example/{FAKE_SECRET}"  # made up for the test
+    frame = spark.createDataFrame([(0, link), (1, f"{link} https://db.example/")], "doc_id long, text string")
+    found = {r["doc_id"]: (len(r["key_part"]), len(r["endpoint_part"])) for r in secrets.find_secrets(frame).collect()}
+    assert found == {0: (0, 0), 1: (1, 1)}
+
+
 def test_urls_and_rules(spark):
     urls = {None: ("", "", None), "no scheme": ("", "", None), "http://A.Example.NET/en/x?q": ("a.example.net", "/en/x", "example.net/en/"),
             "http://net": ("net", "", None), "x://b.net/#f": ("b.net", "/", "net/"), "x://notexample.com/de/": ("notexample.com", "/de/", None),
