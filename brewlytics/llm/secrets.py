@@ -19,9 +19,9 @@ ACCESS = r"AKIA[A-Z0-9]+"
 HEX = r"[0-9a-f]+"
 #: Kinds that are certain: pattern, the group that must have a length, and that length.
 CERTAIN = {"assign": (ASSIGN, 2, 6), "access": (ACCESS, 0, 20), "hex": (HEX, 0, 24)}
-#: Runs of 32 to 64 key characters with a digit, a small and a capital letter.
-BARE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])"
-        r"[A-Za-z0-9+/_-]{32,64}(?![A-Za-z0-9+/_-])")
+#: Runs of at least 32 key characters, and how many different ones they must have.
+BARE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{32,}"
+DISTINCT = 8
 ENDPOINT = r"""https?://[^\s"'<>]+"""
 #: Characters within which parts belong together.
 SCOPE = 300
@@ -49,6 +49,11 @@ def _long_hex(text: Column) -> Column:
     return spans(text, HEX.replace("+", "{24,}"))
 
 
+def _bare(text: Column) -> Column:
+    letters = lambda s: F.regexp_extract_all(F.substring(text, s["start"] + 1, s["end"] - s["start"]), F.lit("."), F.lit(0))
+    return F.filter(spans(text, BARE), lambda s: F.size(F.array_distinct(letters(s))) >= DISTINCT)
+
+
 def _named(found: Column, kind: str, rank: int = 0) -> Column:
     return F.transform(found, lambda s: F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"),
                                                  s["end"].alias("end"), F.lit(kind).alias("kind")))
@@ -93,7 +98,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     found = materialize(found.select(
         "doc_id", F.xxhash64("text").alias("text_key"), spans(text, *CERTAIN["assign"]).alias("assign"),
         spans(text, *CERTAIN["access"]).alias("access"), _long_hex(text).alias("hex"),
-        spans(text, BARE).alias("bare"), spans(text, ENDPOINT).alias("endpoint")))
+        _bare(text).alias("bare"), spans(text, ENDPOINT).alias("endpoint")))
     certain = F.concat("assign", "access", "hex")
     bare = F.filter("bare", lambda s: ~F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
     found = found.withColumn("bare", bare)

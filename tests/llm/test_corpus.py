@@ -197,6 +197,14 @@ def test_certain_secrets_and_linked_parts(spark):
         assert bool(r["endpoint_part"]) == (r["doc_id"] % len(texts) == 7)
 
 
+def test_long_keys_and_keys_of_capitals(spark):
+    keys = ["aB3xY7+/Qk" * 8 + "Zz90Lm", "MFRGGZDFMZTWQ2LK" * 2, "abcdefghijklmnop" * 3]  # made up for the test
+    texts = [f"é {near} {key}== end" for key in keys for near in (FAKE_KEY, "https://store.example/", "nothing")] + [f"{FAKE_KEY} {'-' * 70}"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [texts[r["doc_id"]][s["start"]:s["end"]] for s in r["key_part"]] for r in secrets.find_secrets(frame).collect()}
+    assert found == {i: [keys[i // 3]] if i < 9 and i % 3 < 2 else [] for i in range(10)}
+
+
 def test_a_link_is_no_secret_by_itself(spark):
     link = f"https://site.example/{FAKE_SECRET}"  # made up for the test
     frame = spark.createDataFrame([(0, link), (1, f"{link} https://db.example/")], "doc_id long, text string")
