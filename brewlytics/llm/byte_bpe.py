@@ -138,6 +138,9 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``source``, ``n_tokens`` and ``token_ids`` of every row of ``docs``."""
-    encoded = encode_texts(docs.select("doc_id", "source", F.col("text").cast("string").alias("text")), read_ranks())
-    return encoded.select("doc_id", "source", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids")
+    """``doc_id``, ``source``, ``n_tokens``, ``token_ids`` and the digest of the bytes decoded from them, for every row of ``docs``."""
+    ranks = read_ranks()
+    encoded = encode_texts(docs.select("doc_id", "source", F.col("text").cast("string").alias("text")), ranks)
+    return decode_ids(encoded.drop("text"), ranks).select(
+        "doc_id", "source", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids",
+        F.sha2("text_bytes", 256).alias("decoded_sha256"))

@@ -140,6 +140,11 @@ def test_bpe_equals_the_reference_encoder_and_decodes(docs):
         assert row[1:] == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(text.encode()).hexdigest())
 
 
+def test_tokenized_documents_decode_to_their_texts(docs, spark):
+    for row in byte_bpe.tokenized_documents(spark, docs, "").collect():
+        assert row["decoded_sha256"] == hashlib.sha256((TEXTS[row["doc_id"] // 3] or "").encode()).hexdigest()
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs):
     rows = kd_shards.shard_documents(docs, 3).collect()
     slots, bytes_of, shard_of = defaultdict(list), Counter(), defaultdict(set)
