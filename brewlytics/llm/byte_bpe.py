@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -100,28 +101,41 @@ def _schema(frame: DataFrame, name: str):
     return frame.withColumn(name, F.lit(b"")).schema
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "token_ids") -> DataFrame:
-    """Add the token ids of a text column, as little-endian unsigned 32-bit numbers in one binary value.
+Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-    Null and empty texts have no ids.  The strings of special tokens are ordinary text."""
+
+def encoding(ranks: dict[bytes, int], text: str = "text", out: str = "token_ids") -> Step:
+    """The step that adds the token ids of a text column to batches of rows."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, split = _Encoded(ranks), regex.compile(SPLIT)
         for batch in batches:
             column = batch.column(batch.schema.names.index(text))
             yield _with_column(batch, out, [b"".join(map(known.__getitem__, split.findall(t.as_py() or ""))) for t in column])
 
-    return docs.mapInArrow(encode, _schema(docs, out))
+    return encode
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out: str = "text_bytes") -> DataFrame:
-    """Add the bytes that token ids stand for."""
+def decoding(ranks: dict[bytes, int], ids: str = "token_ids", out: str = "text_bytes") -> Step:
+    """The step that adds the bytes that token ids stand for to batches of rows."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = {rank: piece for piece, rank in ranks.items()}.__getitem__
         for batch in batches:
             column = batch.column(batch.schema.names.index(ids))
             yield _with_column(batch, out, [b"".join(map(token, np.frombuffer(v.as_py() or b"", "<u4").tolist())) for v in column])
 
-    return encoded.mapInArrow(decode, _schema(encoded, out))
+    return decode
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", out: str = "token_ids") -> DataFrame:
+    """Add the token ids of a text column, as little-endian unsigned 32-bit numbers in one binary value.
+
+    Null and empty texts have no ids.  The strings of special tokens are ordinary text."""
+    return docs.mapInArrow(encoding(ranks, text, out), _schema(docs, out))
+
+
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token_ids", out: str = "text_bytes") -> DataFrame:
+    """Add the bytes that token ids stand for."""
+    return encoded.mapInArrow(decoding(ranks, ids, out), _schema(encoded, out))
 
 
 def encode_and_check(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
@@ -138,9 +152,18 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``doc_id``, ``source``, ``n_tokens``, ``token_ids`` and the digest of the bytes decoded from them, for every row of ``docs``."""
+    """``doc_id``, ``source``, ``n_tokens``, ``token_ids`` and the digest of the bytes decoded from them, for every row of ``docs``.
+
+    One step encodes and decodes, so that a task needs a single Python worker."""
     ranks = read_ranks()
-    encoded = encode_texts(docs.select("doc_id", "source", F.col("text").cast("string").alias("text")), ranks)
-    return decode_ids(encoded.drop("text"), ranks).select(
-        "doc_id", "source", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids",
-        F.sha2("text_bytes", 256).alias("decoded_sha256"))
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in decoding(ranks)(encoding(ranks)(batches)):
+            digests = [sha256(v.as_py()).hexdigest() for v in batch.column("text_bytes")]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("source"), batch.column("token_ids"), pa.array(digests, pa.string())],
+                                             ["doc_id", "source", "token_ids", "decoded_sha256"])
+
+    texts = docs.select("doc_id", "source", F.col("text").cast("string").alias("text"))
+    schema = texts.drop("text").withColumn("token_ids", F.lit(b"")).withColumn("decoded_sha256", F.lit("")).schema
+    return texts.mapInArrow(both_ways, schema).select(
+        "doc_id", "source", F.floor(F.octet_length("token_ids") / 4).alias("n_tokens"), "token_ids", "decoded_sha256")

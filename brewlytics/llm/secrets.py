@@ -9,6 +9,8 @@ parts of a document, done with the nearest part on either side.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,22 +29,33 @@ ENDPOINT = r"""https?://[^\s"'<>]+"""
 SCOPE = 300
 
 
-def spans(text: Column, pattern: str, group: int = 0, least: int = 0) -> Column:
-    """``start`` and ``end`` (code points, end exclusive) of all matches whose ``group`` has ``least`` characters.
+def running_total(numbers: Column) -> Column:
+    """The sums of an array's first 1, 2, ... elements.
+
+    Each step adds the total that stands twice as far back, so n elements take n log n time."""
+    doublings = F.sequence(F.lit(0), F.ceil(F.log2(F.size(numbers) + 1)).cast("int"))
+    return F.aggregate(doublings, numbers, lambda totals, step: F.transform(
+        totals, lambda total, i: total + F.coalesce(F.get(totals, i - F.call_function("shiftleft", F.lit(1), step)), F.lit(0))))
+
+
+def spans(text: Column, pattern: str, group: int = 0, good: Callable[[Column], Column] | None = None) -> Column:
+    """``start`` and ``end`` (code points, end exclusive) of all matches, or of those whose ``group`` is ``good``.
 
     The lengths of the matches and of the pieces between them add up to the places."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    sizes = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
-    steps = F.zip_with(F.split(text, pattern, -1), F.zip_with(matches, sizes, lambda m, s: F.struct(
-        F.length(m).alias("length"), (F.length(s) >= least).alias("good"))),
-        lambda piece, m: F.struct(F.length(piece).alias("gap"), m["length"].alias("length"), m["good"].alias("good")))
-    empty = F.array().cast("array<struct<start:int,end:int>>")
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("found")), lambda state, step: F.struct(
-        (state["at"] + step["gap"] + F.coalesce(step["length"], F.lit(0))).alias("at"),
-        F.when(step["good"], F.array_append(state["found"], F.struct(
-            (state["at"] + step["gap"]).alias("start"), (state["at"] + step["gap"] + step["length"]).alias("end"))))
-        .otherwise(state["found"]).alias("found")))
-    return F.when(F.regexp_like(text, F.lit(pattern)), walked["found"]).otherwise(empty)
+    lengths = F.transform(matches, F.length)
+    ends = running_total(F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches)), lengths, lambda piece, length: F.length(piece) + length))
+    found = F.zip_with(ends, lengths, lambda end, length: F.struct((end - length).alias("start"), end.alias("end")))
+    if good:
+        groups = F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) if group else matches
+        marked = F.zip_with(found, groups, lambda span, s: F.struct(span.alias("span"), good(s).alias("good")))
+        found = F.transform(F.filter(marked, lambda m: m["good"]), lambda m: m["span"])
+    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
+
+
+def _certain(text: Column, kind: str) -> Column:
+    pattern, group, least = CERTAIN[kind]
+    return spans(text, pattern, group, lambda s: F.length(s) >= least)
 
 
 def _long_hex(text: Column) -> Column:
@@ -50,8 +63,7 @@ def _long_hex(text: Column) -> Column:
 
 
 def _bare(text: Column) -> Column:
-    letters = lambda s: F.regexp_extract_all(F.substring(text, s["start"] + 1, s["end"] - s["start"]), F.lit("."), F.lit(0))
-    return F.filter(spans(text, BARE), lambda s: F.size(F.array_distinct(letters(s))) >= DISTINCT)
+    return spans(text, BARE, 0, lambda s: F.size(F.array_distinct(F.split(s, ""))) >= DISTINCT)
 
 
 def _named(found: Column, kind: str, rank: int = 0) -> Column:
@@ -66,16 +78,24 @@ def _listed(found: dict[str, Column]) -> Column:
 
 
 def linked_parts(found: DataFrame) -> DataFrame:
-    """The bare strings and endpoints of each text (``doc_id``, ``text_key``) that stand near a complementary part."""
+    """The bare strings and endpoints of each text (``doc_id``, ``text_key``) that stand near a complementary part.
+
+    Strings that overlap a certain span are left out."""
     parts = (found.filter((F.size("bare") > 0) & (F.size("access") + F.size("endpoint") > 0))
-             .select("doc_id", "text_key", F.explode(F.concat(*(_named(F.col(kind), kind) for kind in ("access", "bare", "endpoint")))).alias("part"))
+             .select("doc_id", "text_key", F.explode(F.concat(*(_named(F.col(kind), kind) for kind in (*CERTAIN, "bare", "endpoint")))).alias("part"))
              .select("doc_id", "text_key", "part.start", "part.end", "part.kind").distinct())
+    # what follows is looked up in the reverse order, since frames that reach to the end take quadratic time
+    in_text, certain = Window.partitionBy("doc_id", "text_key"), F.col("kind").isin(*CERTAIN)
+    since = F.max(F.when(certain, F.col("end"))).over(in_text.orderBy("start").rangeBetween(Window.unboundedPreceding, 0))
+    until = F.min(F.when(certain, F.col("start"))).over(in_text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, 0))
+    inside = F.coalesce(since > F.col("start"), F.lit(False)) | F.coalesce(until < F.col("end"), F.lit(False))
+    parts = parts.withColumn("inside", inside).filter("kind in ('access', 'endpoint') or kind = 'bare' and not inside").drop("inside")
     # each part begins and ends at a place of its own, so that parts which overlap are never near each other
     parts = (parts.withColumn("place", F.explode(F.array(F.struct(F.col("end").alias("at"), F.lit(0).alias("opens")),
                                                          F.struct(F.col("start").alias("at"), F.lit(1).alias("opens")))))
              .select("*", "place.at", "place.opens"))
-    in_text = Window.partitionBy("doc_id", "text_key").orderBy("at", "opens")
-    before, after = in_text.rowsBetween(Window.unboundedPreceding, -1), in_text.rowsBetween(1, Window.unboundedFollowing)
+    before = in_text.orderBy("at", "opens").rowsBetween(Window.unboundedPreceding, -1)
+    after = in_text.orderBy(F.desc("at"), F.desc("opens")).rowsBetween(Window.unboundedPreceding, -1)
     place = lambda kind, opens: F.when((F.col("kind") == kind) & (F.col("opens") == opens), F.col("at"))
     near = lambda kind: F.coalesce(F.when(F.col("opens") == 1, F.col("at") - F.max(place(kind, 0)).over(before) <= SCOPE)
                                    .otherwise(F.min(place(kind, 1)).over(after) - F.col("at") <= SCOPE), F.lit(False))
@@ -96,12 +116,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     text = F.col("text")
     found = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     found = materialize(found.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), spans(text, *CERTAIN["assign"]).alias("assign"),
-        spans(text, *CERTAIN["access"]).alias("access"), _long_hex(text).alias("hex"),
+        "doc_id", F.xxhash64("text").alias("text_key"), _certain(text, "assign").alias("assign"),
+        _certain(text, "access").alias("access"), _long_hex(text).alias("hex"),
         _bare(text).alias("bare"), spans(text, ENDPOINT).alias("endpoint")))
-    certain = F.concat("assign", "access", "hex")
-    bare = F.filter("bare", lambda s: ~F.exists(certain, lambda c: (c["start"] < s["end"]) & (s["start"] < c["end"])))
-    found = found.withColumn("bare", bare)
     linked = linked_parts(found).select(F.col("doc_id").alias("of"), F.col("text_key").alias("of_text"), "key_part", "endpoint_part")
     empty = F.array().cast("array<struct<start:int,end:int>>")
     return (found.join(linked, F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_key") == F.col("of_text")), "left")

@@ -12,7 +12,7 @@ import numpy as np
 
 #: Odd multipliers, one for each place in a shingle: powers of the 64-bit golden ratio constant.
 _STEP = 0x9E3779B97F4A7C15
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
 
 
 class WordHashes(dict):

@@ -176,7 +176,13 @@ def train(texts: list[str | None], toxic: list[int], steps: int = STEPS) -> Wind
     """Fit the network to labelled texts.
 
     Each text teaches through its worst window as the network sees it at the time;
-    texts that are not toxic also through a random one."""
+    texts that are not toxic also through a random one.  Without texts of both kinds
+    there is nothing to learn: every text then scores the same, below ``LIMIT``."""
+    if len(set(toxic)) < 2:
+        network = WindowNetwork([])
+        for name, weights in network.weights.items():
+            weights[:] = -1 if name == "bias" else 0
+        return network
     split = [words_of(t) for t in texts]
     seen = {w: None for words in split for w in words}
     documents = Counter(w for words in split for w in set(words))
