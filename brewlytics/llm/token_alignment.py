@@ -60,8 +60,8 @@ class ByteLevel:
     def _encoding(self) -> tiktoken.Encoding:
         return tiktoken.Encoding("byte_level", pat_str=SPLIT, mergeable_ranks={t: i for i, t in enumerate(self.tokens)}, special_tokens={})
 
-    def encode(self, text: str) -> list[int]:
-        return self._encoding.encode_ordinary(" " + text)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [self._encoding.encode_to_numpy(" " + text) for text in texts]
 
 
 class Pieces:
@@ -80,24 +80,22 @@ class Pieces:
         pieces = [(i, self._model.id_to_piece(i)) for i in range(self._model.get_piece_size())]
         return [bytes([int(piece[3:5], 16)]) if self._model.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in pieces]
 
-    def encode(self, text: str) -> list[int]:
-        return self._model.encode(text, num_threads=1)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(ids, np.uint32) for ids in self._model.encode(texts, num_threads=1)]
 
 
 def common_ends(ends_a: list[int], ends_b: list[int]) -> tuple[list[int], list[int]]:
     """How many tokens of each list stand before each end that both lists have."""
-    places_a, places_b = ({end: i for i, end in enumerate(ends, 1)} for ends in (ends_a, ends_b))
+    places_a, places_b = (dict(zip(ends, range(1, len(ends) + 1))) for ends in (ends_a, ends_b))
     both = sorted(places_a.keys() & places_b.keys())
-    return [places_a[end] for end in both], [places_b[end] for end in both]
+    return list(map(places_a.__getitem__, both)), list(map(places_b.__getitem__, both))
 
 
-def group_links(ends_a: list[int], ends_b: list[int], a: int, b: int, to_a: int, to_b: int) -> Iterator[tuple[int, int]]:
-    """Places of the tokens that overlap within the group from ``a`` and ``b`` up to ``to_a`` and ``to_b``."""
-    while a < to_a and b < to_b:
-        yield a, b
-        end_a, end_b = ends_a[a], ends_b[b]
-        a += end_a <= end_b
-        b += end_b <= end_a
+def group_links(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the tokens that overlap, for the groups of a text at once: each end within a group closes one link."""
+    ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    ends = ends[np.append(ends[1:] != ends[:-1], True)]
+    return np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
 
 
 class Alignment:
@@ -106,31 +104,30 @@ class Alignment:
     def __init__(self, a: ByteLevel, b: Pieces):
         self.a, self.b = a, b
         self.sizes = [np.array([len(t) for t in v.tokens]) for v in (a, b)]
-        self.names = [[str(i) for i in range(len(v.tokens))] for v in (a, b)]
-
-    def align(self, text: str) -> tuple[list[int], list[int], str, np.ndarray]:
-        """Ids of both tokenizers, the groups as text, and the linked ids as ``a << B_BITS | b``; all empty if bytes differ."""
-        nothing: tuple = [], [], "", np.empty(0, np.int64)
-        if not text:
-            return nothing
-        a, b, wanted = self.a.encode(text), self.b.encode(text), (" " + text).encode()
-        if b"".join(map(self.b.tokens.__getitem__, b)) != wanted or b"".join(map(self.a.tokens.__getitem__, a)) != wanted:
-            return nothing
-        ends_a, ends_b = (np.cumsum(sizes[ids]).tolist() for sizes, ids in zip(self.sizes, (a, b)))
-        names_a, names_b = ([names[i] for i in ids] for names, ids in zip(self.names, (a, b)))
-        groups, left, right, i, j = [], [], [], 0, 0
-        for to_i, to_j in zip(*common_ends(ends_a, ends_b)):
-            if to_i == i + 1 and to_j == j + 1:
-                groups.append(f"{names_a[i]}|{names_b[j]}")
-                left.append(i)
-                right.append(j)
+        self.names = [np.array([str(i) for i in range(len(v.tokens))], object) for v in (a, b)]
+        self.bytes_of_b = np.array(b.tokens, object)
+
+    def align(self, texts: list[str]) -> Iterator[tuple[int, int, int, str, np.ndarray]]:
+        """For each text the tokens of both sides, the groups, these as text, and the linked ids as ``a << B_BITS | b``.
+
+        Empty texts, and those whose bytes the pieces do not keep, have nothing.  A
+        byte-level vocabulary keeps all bytes."""
+        for text, a, b in zip(texts, self.a.encode(texts), self.b.encode(texts)):
+            if text and b"".join(self.bytes_of_b[b].tolist()) == (" " + text).encode():
+                yield self._align(a, b)
             else:
-                groups.append(f"{','.join(names_a[i:to_i])}|{','.join(names_b[j:to_j])}")
-                for link in group_links(ends_a, ends_b, i, j, to_i, to_j):
-                    left.append(link[0])
-                    right.append(link[1])
+                yield 0, 0, 0, "", np.empty(0, np.uint32)
+
+    def _align(self, a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, str, np.ndarray]:
+        ends_a, ends_b = (np.cumsum(sizes[ids]) for sizes, ids in zip(self.sizes, (a, b)))
+        names_a, names_b = (names[ids].tolist() for names, ids in zip(self.names, (a, b)))
+        groups, i, j = [], 0, 0
+        for to_i, to_j in zip(*common_ends(ends_a.tolist(), ends_b.tolist())):
+            left = names_a[i] if to_i == i + 1 else ",".join(names_a[i:to_i])
+            groups.append(left + "|" + (names_b[j] if to_j == j + 1 else ",".join(names_b[j:to_j])))
             i, j = to_i, to_j
-        return a, b, ";".join(groups), np.array(a)[left] << B_BITS | np.array(b)[right]
+        left, right = group_links(ends_a, ends_b)
+        return len(a), len(b), len(groups), ";".join(groups), a[left] << B_BITS | b[right]
 
 
 ALIGNED = "n_a long, n_b long, n_groups long, n_links long, groups string, batch long, pairs binary, times binary"
@@ -147,11 +144,9 @@ def align_texts(docs: DataFrame, a: ByteLevel, b: Pieces) -> DataFrame:
         for some in batches:
             for start in range(0, some.num_rows, ROWS):
                 part, rows = some.slice(start, ROWS), []
-                for text in part.column("text"):
-                    ids_a, ids_b, groups, linked = alignment.align(text.as_py() or "")
+                for n_a, n_b, n_groups, groups, linked in alignment.align([text or "" for text in part.column("text").to_pylist()]):
                     pairs, times = np.unique(linked, return_counts=True)
-                    rows.append((len(ids_a), len(ids_b), groups.count("|"), len(linked), groups, number,
-                                 pairs.astype(np.uint32).tobytes(), times.astype(np.uint32).tobytes()))
+                    rows.append((n_a, n_b, n_groups, len(linked), groups, number, pairs.tobytes(), times.astype(np.uint32).tobytes()))
                     links += len(linked)
                     if links > BATCH_LINKS:
                         number, links = number + 1, 0

@@ -31,7 +31,7 @@ def ranges(ids, tokens):
 def by_ranges(docs, a, b):
     rows, count = [], Counter()
     for doc_id, text in docs:
-        ids = (a.encode(text), b.encode(text)) if text else ([], [])
+        ids = (a.encode([text])[0].tolist(), b.encode([text])[0].tolist()) if text else ([], [])
         whole = [b"".join(v.tokens[i] for i in own) for v, own in zip((a, b), ids)]
         if not text or whole != [(" " + text).encode()] * 2:
             ids = [], []
