@@ -66,19 +66,23 @@ def profile_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return fallback_profile(train, requests, "style_id")
 
 
-def lookup_top_styles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published top styles of every user named in service requests."""
-    w = Warehouse(spark, data_dir)
-    users = w.score_requests.select("user_id").distinct()
-    return (top_styles(w).join(users, "user_id", "left_semi")
+def lookup_top_styles(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Published top styles of every user named in service requests.
+
+    Reads the table in ``table_dir``; without one, a table is published first."""
+    published = read_published(spark, table_dir) if table_dir else publish_top_styles(spark, data_dir)
+    users = Warehouse(spark, data_dir).score_requests.select("user_id").distinct()
+    return (published.join(users, "user_id", "left_semi")
             .select("user_id", "rank", "style_name", "avg_score"))
 
 
-def lookup_top_producers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published top breweries of every user named in service requests."""
-    w = Warehouse(spark, data_dir)
-    users = w.score_requests.select("user_id").distinct()
-    return (top_producers(w).join(users, "user_id", "left_semi")
+def lookup_top_producers(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Published top breweries of every user named in service requests.
+
+    Reads the table in ``table_dir``; without one, a table is published first."""
+    published = read_published(spark, table_dir) if table_dir else publish_top_producers(spark, data_dir)
+    users = Warehouse(spark, data_dir).score_requests.select("user_id").distinct()
+    return (published.join(users, "user_id", "left_semi")
             .select("user_id", "rank", "brewery_name", "avg_score"))
 
 

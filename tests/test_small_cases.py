@@ -188,3 +188,8 @@ def test_positions_match_a_full_sort(spark):
     for user in ("a", "b"):
         mine = sorted((r for r in rows if r[0] == user), key=lambda r: (-r[2], r[3], r[1]))
         assert [got[r[1]] for r in mine] == list(range(1, len(mine) + 1))
+
+
+def test_documents_without_tokens_can_be_dropped(spark):
+    docs = T.tokenize(spark.createDataFrame([(1, "the hops"), (2, "the"), (3, "")], "id long, body string"), _stop(spark, ["the"]), "body")
+    assert [r["id"] for r in T.drop_empty_tokens(docs).collect()] == [1]
