@@ -141,7 +141,8 @@ def test_naive_bayes_worked_example(spark):
     assert got == pytest.approx({1: 3.694915, 3: 2.540541, 7: 3.052632}, abs=1e-6)
 
 
-def test_naive_bayes_matches_brute_force(spark):
+@pytest.mark.parametrize("part", [50_000, 2])
+def test_naive_bayes_matches_brute_force(spark, part):
     import itertools
     import random
     rnd = random.Random(7)
@@ -151,9 +152,10 @@ def test_naive_bayes_matches_brute_force(spark):
     train = [("u", b, rnd.choice([2.0, 3.5, 4.0])) for b in beers[:6]] + [("v", 1, 3.0), ("v", 2, 3.0)]
     rows = spark.createDataFrame(train, "user_id string, beer_id long, label double")
     bags = spark.createDataFrame([(b, t, c) for (b, t), c in bag.items() if c], "beer_id long, term string, n long")
-    model = naive_bayes.train(rows, bags)
-    pairs = spark.createDataFrame([("u", b) for b in beers] + [("v", 7)], "user_id string, beer_id long")
-    got = {(r["user_id"], r["beer_id"]): r["prediction"] for r in naive_bayes.predict(model, pairs, bags).collect()}
+    model = naive_bayes.train(rows, bags, part)
+    pairs = spark.createDataFrame([("u", b) for b in beers] + [("v", 7), ("new", 1)], "user_id string, beer_id long")
+    got = {(r["user_id"], r["beer_id"]): r["prediction"] for r in naive_bayes.predict(model, pairs, bags, part).collect()}
+    assert got.keys() == {("u", b) for b in beers} | {("v", 7)}
 
     def brute(user, beer):
         mine = [(b, lab) for u, b, lab in train if u == user]
