@@ -4,8 +4,8 @@ A *clean* review set keeps each review once (rows equal in ``review_id`` are
 copies), drops rows without a score and rows whose body is exactly ``''``
 (blank-only bodies stay).  Activity filters keep users with at least ``n``
 clean reviews; the per-user count is a partial (map-side) aggregate, so one
-very active user costs no more than many small ones, and the semi join lets
-adaptive execution split a hot key or broadcast the small side.
+very active user costs no more than many small ones there.  Adaptive execution
+broadcasts the counts if they are small; if not, all rows of one user meet in one task.
 """
 
 from __future__ import annotations

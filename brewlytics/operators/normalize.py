@@ -2,8 +2,8 @@
 
 Statistics are computed by a grouped aggregate (partial aggregation on the map
 side) and joined back on the user, rather than by a window over each user's
-rows: the aggregate is one row per user, so adaptive execution can broadcast it
-or split a hot user's partition of the large side.
+rows: the aggregate is one row per user, so adaptive execution can broadcast it.
+Where it is too large for that, all rows of one user meet in one task.
 """
 
 from __future__ import annotations

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from brewlytics.plans import baselines, profiles, splits, text
+from brewlytics.plans import baselines, ingest, profiles, splits, text
 from brewlytics.sources.tables import Warehouse
 
 
@@ -32,3 +32,10 @@ def test_top_styles_window_runs_on_aggregates(spark, small_dir):
     # The only window sits above the per-(user, style) aggregate, and the top-5
     # limit is applied before the window's shuffle.
     assert "WindowGroupLimit" in plan
+
+
+def test_only_reviews_of_crawled_beers_are_compared(spark):
+    reviews = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "d")], "beer_id long, review_content string")
+    crawled = spark.createDataFrame([(2,), (2,), (9,)], "beer_id long")
+    kept = lambda most: sorted(r[1] for r in ingest.reviews_of_crawled_beers(reviews, crawled, most).collect())
+    assert kept(2) == ["b", "c"] and kept(1) == ["a", "b", "c", "d"]
