@@ -5,11 +5,13 @@ in a few texts of the training sample, and one of its characters, the mean over
 its letters.  A gated recurrent unit reads each window in both directions, and attention
 pools its states into one score.  A document scores as its worst window, so a remark in
 a long text counts like one in a short text.  The network is trained in numpy on a
-bounded sample of labelled rows and then applied inside the tasks.
+bounded sample of labelled rows and then applied inside the tasks.  One task trains it, so
+that the driver holds its weights only.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -287,9 +289,16 @@ def fit_network(docs: DataFrame, labels: DataFrame) -> WindowNetwork:
     order = F.xxhash64(F.lit(SEED), "of")
     some = [known.filter(F.col("toxic") == t).orderBy(order, "of").limit(SAMPLE[t]) for t in (0, 1)]
     rows = (docs.select("doc_id", "text").join(F.broadcast(some[0].unionByName(some[1])), F.col("doc_id") == F.col("of"))
-            .select("text", "toxic", "of").collect())
-    rows.sort(key=lambda r: (r["of"], r["text"] or ""))
-    return train([r["text"] for r in rows], [r["toxic"] for r in rows])
+            .select("text", "toxic", "of"))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = [row for batch in batches for row in zip(batch["of"], batch["text"], batch["toxic"])]
+        if sample:
+            sample.sort(key=lambda row: (row[0], row[1] or ""))
+            yield pd.DataFrame({"network": [pickle.dumps(train([text for _, text, _ in sample], [int(toxic) for *_, toxic in sample]))]})
+
+    trained = rows.repartition(1).mapInPandas(fit, "network binary").collect()
+    return pickle.loads(trained[0]["network"]) if trained else train([], [])
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

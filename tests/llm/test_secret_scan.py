@@ -1,6 +1,7 @@
 """The scan of whole tables for secrets against plain patterns, and texts with very many parts.  All keys are made up."""
 
 import hashlib
+import os
 import re
 
 import pytest
@@ -37,3 +38,10 @@ def test_toxicity_without_labels_of_both_kinds(spark, labels):
     network = toxicity.fit_network(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
     scores = {r.toxicity for r in toxicity.toxicity_scores(docs, network).collect()}
     assert len(scores) == 1 and scores.pop() < toxicity.LIMIT
+
+
+def test_toxicity_is_learned_in_a_task(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a kind word"), (2, "a rude word")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "train", lambda texts, toxic: os.getpid())
+    assert toxicity.fit_network(docs, labels) != os.getpid()
