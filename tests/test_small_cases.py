@@ -43,6 +43,15 @@ def test_term_frequency_sentence(spark):
     assert rows == pytest.approx({"foam": 2 / 7} | {t: 1 / 7 for t in ("amber", "dark", "malt", "base", "stays")})
 
 
+def test_terms_are_counted_within_each_document(spark):
+    docs = spark.createDataFrame([(1, ["b", "a", "b", "b"]), (2, []), (3, ["a"]), (None, ["c", "a", "c"])], "review_id long, tokens array<string>")
+    tf = T.term_frequency(docs)
+    assert {(r["review_id"], r["term"], r["n"]) for r in tf.collect()} == {
+        (1, "a", 1), (1, "b", 3), (3, "a", 1), (None, "a", 1), (None, "c", 2)}
+    # no task gathers the terms of many documents
+    assert "Aggregate" not in tf._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.fixture
 def tiny_docs(spark):
     rows = [(1, "u1", 1, 4.0, "hop hop malt"), (2, "u1", 2, 2.0, "malt water"), (3, "u2", 1, 3.0, "hop")]
