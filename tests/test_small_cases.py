@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -150,6 +151,12 @@ def test_naive_bayes_worked_example(spark):
     assert got == pytest.approx({1: 3.694915, 3: 2.540541, 7: 3.052632}, abs=1e-6)
 
 
+def test_naive_bayes_counts_a_user_and_label_as_one_group():
+    reviews = pa.table({"user_id": [1, 1], "label": [4.0, 4.0], "codes": [[0, 9, 5], [0, 5]]})
+    assert naive_bayes._count_codes((1, 4.0), reviews).to_pylist() == [
+        {"user_id": 1, "label": 4.0, "codes": [0, 5, 9], "counts": [2, 2, 1]}]
+
+
 @pytest.mark.parametrize("part", [50_000, 2])
 def test_naive_bayes_matches_brute_force(spark, part):
     import itertools
